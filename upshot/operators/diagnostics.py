@@ -283,3 +283,22 @@ def quartile_uplift(units: DataFrame, roles: Roles = Roles(), q: int = 4,
         .select("outcome", "feature", F.col("quartile").cast("int"), "n", "n_treated", "uplift")
 
 
+
+
+def probability_histogram(scored: DataFrame, p_col: str = "p", arm_col: str = "treatment",
+                          n_bins: int = 50) -> DataFrame:
+    """Counts of a probability in equal bins of [0, 1] per arm, with each arm's range.
+
+    Bin b covers [(b - 1) / B, b / B); p = 1 falls in bin B. Empty bins are included.
+    """
+    p = F.col(p_col)
+    binned = scored.select(F.col(arm_col).cast("int").alias("treatment"), p.alias("_p"),
+                           F.least(F.lit(n_bins), (F.floor(p * n_bins) + 1).cast("int")).alias("bin"))
+    counts = binned.groupBy("treatment", "bin").agg(F.count(F.lit(1)).alias("n"))
+    arms = binned.groupBy("treatment").agg(F.count(F.lit(1)).alias("_arm"), F.min("_p").alias("min_p"),
+                                           F.max("_p").alias("max_p"))
+    grid = arms.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
+    out = grid.join(counts, ["treatment", "bin"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return out.select("treatment", F.col("bin").cast("int"), n.alias("n"), ratio(n, F.col("_arm")).alias("share"),
+                      "min_p", "max_p")

@@ -10,7 +10,7 @@ stacked AS (
 r AS (SELECT strategy, tau, row_number() OVER (PARTITION BY strategy ORDER BY sel DESC NULLS LAST, unit_id) AS rank FROM stacked),
 k AS (SELECT CAST(floor(10000e0 / 0.18e0) AS BIGINT) AS k),
 names(strategy) AS (VALUES ('random'), ('response'), ('cate')),
-v AS (SELECT n.strategy, 1e0 * coalesce(sum(r.tau), 0e0) AS total_value
+v AS (SELECT n.strategy, 1e0 * coalesce(CAST(sum(CAST(r.tau AS DECIMAL(38,18))) AS DOUBLE), 0e0) AS total_value
       FROM names n LEFT JOIN r ON r.strategy = n.strategy AND r.rank <= (SELECT k FROM k) GROUP BY n.strategy),
 o AS (SELECT v.strategy, k.k AS n_targeted, v.total_value, k.k * 0.18e0 AS total_cost,
              CASE WHEN k.k > 0 THEN (v.total_value - k.k * 0.18e0) / (k.k * 0.18e0) END AS roi FROM v, k)

@@ -261,3 +261,249 @@ def roi_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_test_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.per_test_policy(_effect_population(spark, data_dir),
                                   tables.read_table(spark, data_dir, "tests"))
+
+
+# --- learners -------------------------------------------------------------------------
+
+def _split_units(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Roles]:
+    """Clean units with their stratified split, and the training part of it."""
+    units, roles = _clean(spark, data_dir)
+    cols = [roles.id_col, "test_id", *roles.features, *roles.binary]
+    split = sampling.stratified_split(units.select(*cols), roles)
+    return split, split.where(F.col("split") == "train"), roles
+
+
+def _learner_kwargs(roles: Roles) -> dict:
+    return {"features": list(roles.features), "treatment_col": roles.treatment,
+            "label_col": roles.outcome, "id_col": roles.id_col}
+
+
+def s_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """S-learner effect of every clean unit, trained on the train split (positives weighted)."""
+    from upshot.learners import SLearner
+    split, train, roles = _split_units(spark, data_dir)
+    model = SLearner(**_learner_kwargs(roles)).fit(train)
+    return model.transform(split).select(roles.id_col, "tau")
+
+
+def t_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """T-learner effect of every clean unit (both arm models weighted alike)."""
+    from upshot.learners import TLearner
+    split, train, roles = _split_units(spark, data_dir)
+    model = TLearner(**_learner_kwargs(roles)).fit(train)
+    return model.transform(split).select(roles.id_col, "tau")
+
+
+def x_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """X-learner effect of every clean unit."""
+    from upshot.learners import XLearner
+    split, train, roles = _split_units(spark, data_dir)
+    model = XLearner(**_learner_kwargs(roles)).fit(train)
+    return model.transform(split).select(roles.id_col, "tau")
+
+
+def imputed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-imputed individual effects of the train units (unweighted arm models)."""
+    from upshot.learners.base import assemble, boosted_classifier, parallel, training_frame
+    from upshot.learners.meta import XLearnerModel
+    split, train, roles = _split_units(spark, data_dir)
+    kw = _learner_kwargs(roles)
+    frame = training_frame(assemble(train, kw["features"], "_x_v"), roles.id_col)
+    t = F.col(roles.treatment)
+    models = parallel({
+        "mu1": lambda: boosted_classifier(roles.outcome, "_x_v").fit(frame.where(t == 1)),
+        "mu0": lambda: boosted_classifier(roles.outcome, "_x_v").fit(frame.where(t == 0)),
+    })
+    frame.unpersist()
+    cfg = {**kw, "tau_col": "tau"}
+    return XLearnerModel(models, cfg).imputed_effects(train).select(roles.id_col, roles.treatment, "d")
+
+
+def propensity_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpenalized logistic probability of treatment of every clean unit, fitted on all of them."""
+    from upshot.learners.base import assemble, logistic, p1, training_frame
+    units, roles = _clean(spark, data_dir)
+    x = assemble(units, roles.features).withColumn("_t", F.col(roles.treatment).cast("double"))
+    frame = training_frame(x.select(roles.id_col, "features", "_t"), roles.id_col)
+    model = logistic("_t").fit(frame)
+    frame.unpersist()
+    return model.transform(x).select(roles.id_col, p1("probability").alias("propensity"))
+
+
+def response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of the outcome from the features, both arms pooled, unweighted."""
+    from upshot.learners.base import assemble, boosted_classifier, p1, training_frame
+    split, train, roles = _split_units(spark, data_dir)
+    frame = training_frame(assemble(train, roles.features), roles.id_col)
+    model = boosted_classifier(roles.outcome).fit(frame)
+    frame.unpersist()
+    return model.transform(assemble(split, roles.features)).select(
+        roles.id_col, p1("probability").alias("p_visit"))
+
+
+def _positivity(spark: SparkSession, data_dir: str):
+    from upshot.learners.base import assemble, boosted_classifier, p1, training_frame
+    units, roles = _clean(spark, data_dir)
+    held = sampling.holdout_split(units.select(roles.id_col, *roles.features, roles.treatment),
+                                  0.2, 42, roles.id_col)
+    x = assemble(held, roles.features)
+    frame = training_frame(x.where(F.col("split") == "train"), roles.id_col)
+    model = boosted_classifier(roles.treatment).fit(frame)
+    frame.unpersist()
+    scored = model.transform(x.where(F.col("split") == "test")).select(
+        roles.id_col, F.col(roles.treatment).alias("treatment"), p1("probability").alias("p"))
+    return held, scored, roles
+
+
+def positivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout AUC of predicting treatment from the features; near 0.5 means sound randomization."""
+    held, scored, roles = _positivity(spark, data_dir)
+    counts = held.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                F.count_if(F.col("split") == "test").alias("n_test"))
+    auc = metrics.roc_auc(scored.withColumn("g", F.lit(1)), "p", "treatment", ["g"], roles.id_col)
+    return counts.withColumn("g", F.lit(1)).join(auc, "g", "left").select("n_train", "n_test", "auc")
+
+
+def propensity_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of the predicted treatment probability per arm of the holdout (50 bins)."""
+    _, scored, _ = _positivity(spark, data_dir)
+    return diagnostics.probability_histogram(scored, "p", "treatment", 50)
+
+
+def dml_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-fitted outcome and treatment residuals of every clean unit (two hash folds)."""
+    from upshot.learners.forest import dml_residuals as residuals
+    units, roles = _clean(spark, data_dir)
+    return residuals(units, roles.features, roles.treatment, roles.outcome, roles.id_col)
+
+
+def causal_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honest causal-forest effect of every clean unit, grown on its cross-fitted residuals."""
+    from upshot.learners.forest import CausalForest
+    from upshot.learners.forest import dml_residuals as residuals
+    units, roles = _clean(spark, data_dir)
+    res = residuals(units, roles.features, roles.treatment, roles.outcome, roles.id_col,
+                    keep=list(roles.features))
+    model = CausalForest(**_learner_kwargs(roles)).fit_residuals(res)
+    return model.transform(units).select(roles.id_col, "tau")
+
+
+# --- jobs -----------------------------------------------------------------------------
+
+def _prepared(spark: SparkSession, data_dir: str) -> tuple[str, Roles]:
+    """Output folder of the preparation job for ``data_dir``, running the job if needed."""
+    from upshot.plans import prepare, store
+    roles = _roles(spark, data_dir)
+    out = store.job_dir(spark, "prepare", data_dir, "trials", "feature_roles")
+    if not store.is_done(spark, out):
+        prepare.prepare_experiment(spark, tables.load_trials(spark, data_dir, roles), roles, out)
+    return out, roles
+
+
+def _trained(spark: SparkSession, data_dir: str) -> tuple[str, str, Roles]:
+    from upshot.plans import modeling, store
+    prepared, roles = _prepared(spark, data_dir)
+    out = store.job_dir(spark, "train", data_dir, "trials", "feature_roles")
+    if not store.is_done(spark, out):
+        modeling.train_uplift_models(spark, prepared, out, roles)
+    return prepared, out, roles
+
+
+def prepare_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, subsample, split, transform and write; returns the written rows."""
+    from upshot.plans import prepare
+    out, roles = _prepared(spark, data_dir)
+    return prepare.read_prepared(spark, out, roles)
+
+
+def read_split(spark: SparkSession, data_dir: str, name: str = "test") -> DataFrame:
+    """One split of the written preparation output (only its files are read)."""
+    from upshot.plans import prepare
+    out, roles = _prepared(spark, data_dir)
+    return prepare.read_split(spark, out, name, roles)
+
+
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, treatment rate and outcome rate of each written split."""
+    from upshot.plans import prepare
+    out, roles = _prepared(spark, data_dir)
+    return prepare.split_summary(prepare.read_prepared(spark, out, roles), roles)
+
+
+def class_weights_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class weights of the clean units, written as JSON and read back with their schema."""
+    from upshot.plans import prepare, store
+    units, roles = _clean(spark, data_dir)
+    out = store.job_dir(spark, "class_weights", data_dir, "trials", "feature_roles")
+    prepare.write_class_weights(diagnostics.class_weights(units, roles), f"{out}/class_weights")
+    return prepare.read_class_weights(spark, f"{out}/class_weights")
+
+
+def train_uplift_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the four learners on the train split; mean effect on validation."""
+    from upshot.plans import modeling, store
+    prepared, roles = _prepared(spark, data_dir)
+    out = store.job_dir(spark, "train", data_dir, "trials", "feature_roles")
+    return modeling.train_uplift_models(spark, prepared, out, roles)
+
+
+def evaluate_uplift_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the saved learners, score the test split and rank them by AUUC."""
+    from upshot.plans import modeling, store
+    prepared, trained, roles = _trained(spark, data_dir)
+    out = store.job_dir(spark, "evaluate", data_dir, "trials", "feature_roles")
+    return modeling.evaluate_uplift_models(spark, prepared, trained, out, roles, N_BINS)
+
+
+def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean unit scored by every saved learner, loaded back in a new session."""
+    from upshot.plans import modeling
+    prepared, trained, roles = _trained(spark, data_dir)
+    units, _ = _clean(spark, data_dir)
+    return modeling.score_saved_models(spark, prepared, trained, units, roles)
+
+
+def target_under_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw records and outside scores: each strategy's target list and its ROI."""
+    from upshot.plans import store, targeting
+    roles = _roles(spark, data_dir)
+    out = store.job_dir(spark, "target", data_dir, "trials", "unit_scores")
+    return targeting.target_under_budget(spark, tables.load_trials(spark, data_dir, roles),
+                                         tables.read_table(spark, data_dir, "unit_scores"), out, roles,
+                                         EFFECT_MODEL, RESPONSE_MODEL, PUBLISHED_BUDGET, PUBLISHED_COST,
+                                         PUBLISHED_VALUE)
+
+
+def explore_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnostics of the experiment, each written as a table; one row per table."""
+    from upshot.plans import explore, store
+    units, roles = _clean(spark, data_dir)
+    out = store.job_dir(spark, "explore", data_dir, "trials")
+
+    def positivity():
+        held, scored, _ = _positivity(spark, data_dir)
+        counts = held.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                    F.count_if(F.col("split") == "test").alias("n_test"))
+        auc = metrics.roc_auc(scored.withColumn("g", F.lit(1)), "p", "treatment", ["g"], roles.id_col)
+        check = counts.withColumn("g", F.lit(1)).join(auc, "g", "left").select("n_train", "n_test", "auc")
+        return check, diagnostics.probability_histogram(scored, "p", "treatment", 50)
+
+    return explore.explore_experiment(spark, units, out, roles, positivity)
+
+
+def policy_with_learned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random, response and effect targeting of the test split with learned scores."""
+    from upshot.learners import XLearner
+    from upshot.learners.base import assemble, boosted_classifier, p1, parallel, training_frame
+    split, train, roles = _split_units(spark, data_dir)
+    frame = training_frame(assemble(train, roles.features), roles.id_col)
+    fitted = parallel({"x": lambda: XLearner(**_learner_kwargs(roles)).fit(train),
+                       "resp": lambda: boosted_classifier(roles.outcome).fit(frame)})
+    frame.unpersist()
+    test = split.where(F.col("split") == "test")
+    tau = fitted["x"].transform(test).select(roles.id_col, "tau")
+    resp = fitted["resp"].transform(assemble(test, roles.features)).select(
+        roles.id_col, p1("probability").alias("p_response"))
+    out = policy.compare_strategies(tau, resp, PUBLISHED_BUDGET, PUBLISHED_COST, PUBLISHED_VALUE,
+                                    id_col=roles.id_col)
+    return out.select("strategy", "n_targeted", "total_value", "total_cost", "roi")
