@@ -507,3 +507,39 @@ def policy_with_learned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     out = policy.compare_strategies(tau, resp, PUBLISHED_BUDGET, PUBLISHED_COST, PUBLISHED_VALUE,
                                     id_col=roles.id_col)
     return out.select("strategy", "n_targeted", "total_value", "total_cost", "roi")
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def _record_stream(spark: SparkSession, data_dir: str, job: str, **kwargs):
+    from upshot.plans import store
+    from upshot.streaming.records import RecordStream
+    roles = _roles(spark, data_dir)
+    out = store.job_dir(spark, job, data_dir, "trials", "feature_roles")
+    stream = RecordStream(out, roles, **kwargs)
+    stream.run(spark, data_dir, glob="trials.parquet")
+    return stream, roles
+
+
+def stream_clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the exposure records as a stream of files; the maintained clean table."""
+    stream, _ = _record_stream(spark, data_dir, "stream_clean")
+    return stream.clean(spark)
+
+
+def stream_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-test arm counts and rates kept up to date by the cleaning stream."""
+    stream, _ = _record_stream(spark, data_dir, "stream_clean")
+    return stream.arm_summary(spark, tables.read_table(spark, data_dir, "tests"))
+
+
+def stream_score_trials(spark: SparkSession, data_dir: str, model: str = "x_learner") -> DataFrame:
+    """Score arriving clean units with a saved learner and its saved feature transform."""
+    from upshot.learners.base import load_model
+    from upshot.plans import prepare
+    prepared, trained, _ = _trained(spark, data_dir)
+    saved = load_model(f"{trained}/models/{model}", spark)
+    transform = prepare.load_shift_model(prepared)
+    stream, _ = _record_stream(spark, data_dir, f"stream_score_{model}", model=saved,
+                               transform=transform, model_name=model)
+    return stream.scores(spark)
