@@ -11,9 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from upshot.functions.expressions import rate_diff, ratio
-from upshot.operators.ranking import ordered_rank
+from upshot.operators.ranking import ordered_rank, running_totals
 from upshot.sources.schemas import Roles
 
 GROUPS = ("overall", "treated", "control")
@@ -131,32 +132,98 @@ def _moments(units: DataFrame, features: Sequence[str], roles: Roles) -> DataFra
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
+def exact_order_statistics(long: DataFrame, group_cols: Sequence[str], wanted: DataFrame,
+                           id_col: str = "unit_id", accuracy: int = 10000) -> DataFrame:
+    """Values at given 1-based ranks (by value, then id) within groups, exactly.
+
+    ``long`` has ``group_cols``, ``value`` (non-null) and the id; ``wanted`` has
+    ``group_cols``, ``rank`` and ``n`` (the group size). Instead of ranking every value, an
+    approximate quantile sketch brackets each wanted rank by two values whose ranks lie
+    safely below and above it (the sketch's rank error is at most n / accuracy). One
+    counting pass finds how many values fall below each bracket, and only the rows inside
+    the brackets are ranked exactly. Wanted ranks whose bracket check fails are answered
+    from a full rank of their group.
+    """
+    g = list(group_cols)
+    spark = long.sparkSession
+    margin = 3.0 / accuracy
+    w = wanted.select(*g, "rank", "n").distinct().withColumn(
+        "_plo", F.greatest(F.lit(0.0), (F.col("rank") - 1) / F.col("n") - margin)).withColumn(
+        "_phi", F.least(F.lit(1.0), F.col("rank") / F.col("n") + margin))
+    plans = w.collect()
+    key_fields = list(long.select(*g).schema.fields)
+    out_schema = T.StructType(key_fields + [T.StructField("rank", T.LongType()),
+                                            T.StructField("value", T.DoubleType())])
+    if not plans:
+        return spark.createDataFrame([], out_schema)
+    probs = sorted({float(r["_plo"]) for r in plans} | {float(r["_phi"]) for r in plans})
+    index = {p: i + 1 for i, p in enumerate(probs)}
+    sketch = long.groupBy(*g).agg(F.percentile_approx("value", probs, accuracy).alias("_q"))
+    schema = T.StructType(key_fields + [T.StructField("_target", T.LongType()),
+                                        T.StructField("_ilo", T.IntegerType()),
+                                        T.StructField("_ihi", T.IntegerType())])
+    pos = spark.createDataFrame([tuple(r[c] for c in g) + (int(r["rank"]), index[float(r["_plo"])],
+                                                           index[float(r["_phi"])]) for r in plans], schema)
+    brackets = pos.join(sketch, g).select(*g, "_target", F.element_at("_q", F.col("_ilo")).alias("_vlo"),
+                                          F.element_at("_q", F.col("_ihi")).alias("_vhi"))
+    brackets = spark.createDataFrame(brackets.collect(), brackets.schema)
+    # each row meets the few brackets of its group; the broadcast join and filter are one stage
+    tagged = long.join(F.broadcast(brackets), g)
+    inside_cond = (F.col("value") >= F.col("_vlo")) & (F.col("value") <= F.col("_vhi"))
+    counts = tagged.groupBy(*g, "_target").agg(
+        F.count_if(F.col("value") < F.col("_vlo")).alias("_below"),
+        F.count_if(inside_cond).alias("_inside")).collect()
+    ok_rows = [tuple(r[c] for c in g) + (int(r["_target"]), int(r["_below"])) for r in counts
+               if r["_below"] < r["_target"] <= r["_below"] + r["_inside"]]
+    ok_schema = T.StructType(key_fields + [T.StructField("_target", T.LongType()),
+                                           T.StructField("_below", T.LongType())])
+    ok = spark.createDataFrame(ok_rows, ok_schema)
+    inside = tagged.where(inside_cond).join(F.broadcast(ok), g + ["_target"])
+    answered = _value_at_rank(inside, g, "_below")
+    if len(ok_rows) < len(plans):
+        missing = w.select(*g, F.col("rank").alias("_target")).join(
+            F.broadcast(ok.select(*g, "_target")), g + ["_target"], "left_anti")
+        rest = long.join(F.broadcast(missing), g).withColumn("_below", F.lit(0).cast("bigint"))
+        answered = answered.unionByName(_value_at_rank(rest, g, "_below"))
+    return answered
+
+
+def _value_at_rank(rows: DataFrame, g: list[str], below_col: str) -> DataFrame:
+    """The value at rank ``_target`` from rows of a bracket with ``below_col`` values under it.
+
+    Ties are collapsed by counting rows per distinct value (map-side), and a distributed
+    running count over the distinct values finds where the target rank falls.
+    """
+    per_value = rows.groupBy(*g, "_target", "value").agg(
+        F.count(F.lit(1)).alias("_c"), F.first(below_col).alias("_b"))
+    cum = running_totals(per_value, [F.col("value").asc()], ["_c"], g + ["_target"])
+    reach = F.col("_b") + F.col("_c_cum")
+    hit = cum.where((reach >= F.col("_target")) & (reach - F.col("_c") < F.col("_target")))
+    return hit.select(*g, F.col("_target").alias("rank"), "value")
+
+
 def covariate_balance(units: DataFrame, roles: Roles = Roles(),
                       features: Sequence[str] | None = None) -> DataFrame:
     """Per feature and arm: n, mean, sample sd, min, exact quartiles and max.
 
-    Quartiles interpolate linearly at 0-based position p * (n - 1). Values are ranked per
-    (feature, arm) with the distributed rank, and only the two neighbours of each
-    position are kept, so no group is gathered in one task. Nulls are left out.
+    Quartiles interpolate linearly at 0-based position p * (n - 1), from the exact values
+    at the two neighbouring ranks (see :func:`exact_order_statistics`). Nulls are left out.
     """
     features = list(features or roles.features)
     stats = _moments(units, features, roles)
     long = long_features(units, features, [roles.id_col, roles.treatment]) \
         .where(F.col("value").isNotNull() & F.col(roles.treatment).isNotNull()) \
         .withColumnRenamed(roles.treatment, "treatment")
-    ranked = ordered_rank(long, [F.col("value").asc(), F.col(roles.id_col).asc()],
-                          ["feature", "treatment"])
     pos_rows = []
     for name, p in QUARTILES:
         pos = F.lit(p) * (F.col("n") - 1)
         pos_rows.append(F.struct(F.lit(name).alias("q"), (F.floor(pos) + 1).cast("bigint").alias("lo"),
                                  (F.ceil(pos) + 1).cast("bigint").alias("hi"),
                                  (pos - F.floor(pos)).alias("frac")))
-    wanted = stats.where(F.col("n") > 0).select("feature", "treatment", F.inline(F.array(*pos_rows)))
-    needed = wanted.select("feature", "treatment", F.explode(F.array_distinct(
+    wanted = stats.where(F.col("n") > 0).select("feature", "treatment", "n", F.inline(F.array(*pos_rows)))
+    needed = wanted.select("feature", "treatment", "n", F.explode(F.array_distinct(
         F.array("lo", "hi"))).alias("rank")).distinct()
-    values = ranked.join(F.broadcast(needed), ["feature", "treatment", "rank"]) \
-        .select("feature", "treatment", "rank", "value")
+    values = exact_order_statistics(long, ["feature", "treatment"], needed, roles.id_col)
     lo = values.withColumnRenamed("rank", "lo").withColumnRenamed("value", "v_lo")
     hi = values.withColumnRenamed("rank", "hi").withColumnRenamed("value", "v_hi")
     q = (wanted.join(lo, ["feature", "treatment", "lo"]).join(hi, ["feature", "treatment", "hi"])
