@@ -369,3 +369,47 @@ def probability_histogram(scored: DataFrame, p_col: str = "p", arm_col: str = "t
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return out.select("treatment", F.col("bin").cast("int"), n.alias("n"), ratio(n, F.col("_arm")).alias("share"),
                       "min_p", "max_p")
+
+
+def balance_smd(units: DataFrame, roles: Roles = Roles(), threshold: float = 0.1,
+                features: Sequence[str] | None = None) -> DataFrame:
+    """Standardized mean difference of each feature between arms, within each test.
+
+    smd = (mean treated - mean control) / sqrt((var treated + var control) / 2), null when
+    an arm has fewer than two units or both variances are 0; ``imbalanced`` flags
+    |smd| > threshold. One aggregation pass grouped by test and arm.
+    """
+    features = list(features or roles.features)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for f in features:
+        aggs += [F.avg(f).alias(f"{f}__m"), F.var_samp(f).alias(f"{f}__v")]
+    per = units.groupBy("test_id", F.col(roles.treatment).alias("_arm")).agg(*aggs)
+    t1 = per.where(F.col("_arm") == 1).select("test_id", *[F.col(c).alias(f"t_{c}") for c in per.columns[2:]])
+    t0 = per.where(F.col("_arm") == 0).select("test_id", *[F.col(c).alias(f"c_{c}") for c in per.columns[2:]])
+    j = t1.join(t0, "test_id", "full")
+    rows = []
+    for f in features:
+        pooled = F.sqrt((F.col(f"t_{f}__v") + F.col(f"c_{f}__v")) / F.lit(2.0))
+        smd = F.when(pooled > 0, (F.col(f"t_{f}__m") - F.col(f"c_{f}__m")) / pooled)
+        rows.append(F.struct(F.lit(f).alias("feature"), F.col(f"t_{f}__m").alias("mean_treated"),
+                             F.col(f"c_{f}__m").alias("mean_control"), smd.alias("smd")))
+    out = j.select("test_id", F.coalesce(F.col("t__n"), F.lit(0)).cast("bigint").alias("n_treated"),
+                   F.coalesce(F.col("c__n"), F.lit(0)).cast("bigint").alias("n_control"), F.inline(F.array(*rows)))
+    return out.withColumn("imbalanced", F.abs(F.col("smd")) > F.lit(threshold))
+
+
+def late_arrivals(trials: DataFrame, tests: DataFrame, late_days: float = 3.0) -> DataFrame:
+    """Per test: stored records, those landing more than ``late_days`` after exposure, and delays.
+
+    Reads the stored records as delivered (copies and re-sends included): a delivery
+    monitor, not an experiment statistic.
+    """
+    delay = (F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("exposed_at"))) / F.lit(86_400_000_000.0)
+    per = trials.groupBy("test_id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(delay > late_days).alias("n_late"),
+        F.max(delay).alias("max_delay_days"), F.avg(delay).alias("mean_delay_days"))
+    out = tests.select("test_id").join(per, "test_id", "left")
+    n = F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint")
+    late = F.coalesce(F.col("n_late"), F.lit(0)).cast("bigint")
+    return out.select("test_id", n.alias("n_records"), late.alias("n_late"), ratio(late, n).alias("late_share"),
+                      "mean_delay_days", "max_delay_days")

@@ -543,3 +543,18 @@ def stream_score_trials(spark: SparkSession, data_dir: str, model: str = "x_lear
     stream, _ = _record_stream(spark, data_dir, f"stream_score_{model}", model=saved,
                                transform=transform, model_name=model)
     return stream.scores(spark)
+
+
+# --- delivery and balance monitors ----------------------------------------------------
+
+def balance_smd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test and feature: standardized mean difference between arms of the clean units."""
+    units, roles = _clean(spark, data_dir)
+    return diagnostics.balance_smd(units, roles)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test: stored records landing more than three days after exposure."""
+    roles = _roles(spark, data_dir)
+    return diagnostics.late_arrivals(tables.load_trials(spark, data_dir, roles),
+                                     tables.read_table(spark, data_dir, "tests"))
