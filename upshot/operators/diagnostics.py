@@ -364,8 +364,10 @@ def probability_histogram(scored: DataFrame, p_col: str = "p", arm_col: str = "t
     counts = binned.groupBy("treatment", "bin").agg(F.count(F.lit(1)).alias("n"))
     arms = binned.groupBy("treatment").agg(F.count(F.lit(1)).alias("_arm"), F.min("_p").alias("min_p"),
                                            F.max("_p").alias("max_p"))
-    grid = arms.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
-    out = grid.join(counts, ["treatment", "bin"], "left")
+    grid = scored.sparkSession.range(1).select(
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("treatment")).withColumn(
+        "bin", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
+    out = grid.join(counts, ["treatment", "bin"], "left").join(arms, "treatment", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return out.select("treatment", F.col("bin").cast("int"), n.alias("n"), ratio(n, F.col("_arm")).alias("share"),
                       "min_p", "max_p")

@@ -41,11 +41,41 @@ def _stage(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     return materialize(staged)
 
 
-def _join_small(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
-    small = small.cache()
-    if small.count() <= MAX_BROADCAST_OFFSETS:
-        small = F.broadcast(small)
-    return big.join(small, on)
+def _offsets(stats: DataFrame, group_cols: list[str], sums: dict[str, str]) -> DataFrame:
+    """Per (group, partition): the totals of all earlier partitions of the group.
+
+    ``stats`` has one row per group and partition, so it is at most groups x partitions
+    rows. Up to ``MAX_BROADCAST_OFFSETS`` rows it is collected, accumulated on the driver
+    and returned as a small frame to broadcast; beyond that a window over ``stats``
+    computes the same offsets without leaving the cluster.
+    """
+    rows = stats.limit(MAX_BROADCAST_OFFSETS + 1).collect()
+    if len(rows) <= MAX_BROADCAST_OFFSETS:
+        rows.sort(key=lambda r: (tuple((r[g] is None, r[g]) for g in group_cols), r["_part"]))
+        running: dict = {}
+        out = []
+        zero = {k: 0.0 if isinstance(stats.schema[src].dataType, T.DoubleType) else 0 for k, src in sums.items()}
+        for r in rows:
+            key = tuple(r[g] for g in group_cols)
+            acc = running.setdefault(key, {k: zero[k] for k in sums})
+            out.append(tuple(r[g] for g in group_cols) + (r["_part"],)
+                       + tuple(r[c] for c in stats.columns if c not in group_cols and c != "_part"
+                               and c not in sums.values())
+                       + tuple(acc[k] for k in sums))
+            for k, src in sums.items():
+                acc[k] = acc[k] + (r[src] or 0)
+        keep = [c for c in stats.columns if c not in group_cols and c != "_part" and c not in sums.values()]
+        fields = [stats.schema[g] for g in group_cols] + [stats.schema["_part"]] + [stats.schema[c] for c in keep]
+        fields += [T.StructField(k, stats.schema[src].dataType) for k, src in sums.items()]
+        return F.broadcast(df_from_rows(stats.sparkSession, out, T.StructType(fields)))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    keep = [c for c in stats.columns if c not in sums.values()]
+    return stats.select(*keep, *[F.coalesce(F.sum(src).over(before), F.lit(0)).cast(stats.schema[src].dataType)
+                                 .alias(k) for k, src in sums.items()])
+
+
+def df_from_rows(spark, rows, schema: T.StructType) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
 
 
 def ordered_rank(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str] = (),
@@ -59,11 +89,8 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], group_cols: Sequence[st
     staged = _stage(df, group_cols, order, num_partitions)
     stats = staged.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = stats.select(*group_cols, "_part", "_first",
-                           F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    ranked = _join_small(staged, offsets, group_cols + ["_part"])
+    offsets = _offsets(stats, group_cols, {"_offset": "_cnt"})
+    ranked = staged.join(offsets, group_cols + ["_part"]).drop("_cnt")
     return (ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first")
                                          + F.lit(1)).cast("bigint"))
             .drop("_part", "_pos", "_first", "_offset"))
@@ -82,12 +109,8 @@ def running_totals(df: DataFrame, order: Sequence[Column], value_cols: Sequence[
     staged = _stage(df, group_cols, order, num_partitions)
     stats = staged.groupBy(*group_cols, "_part").agg(
         *[F.sum(c).cast("double").alias(f"_s_{c}") for c in value_cols])
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = stats.select(*group_cols, "_part", *[
-        F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0.0)).alias(f"_o_{c}")
-        for c in value_cols])
-    joined = _join_small(staged, offsets, group_cols + ["_part"])
+    offsets = _offsets(stats, group_cols, {f"_o_{c}": f"_s_{c}" for c in value_cols})
+    joined = staged.join(offsets, group_cols + ["_part"])
     # the broadcast join streams the staged side, so partition order is kept
     out_fields = [f for f in joined.schema.fields
                   if f.name not in {f"_o_{c}" for c in value_cols}]

@@ -38,10 +38,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
+_ROLES: dict[tuple[str, str], Roles] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    return f"{status.getLen()}:{status.getModificationTime()}"
+
+
 def read_roles(spark: SparkSession, data_dir: str) -> Roles:
-    """Column roles from the ``feature_roles`` table (a small catalogue, collected)."""
-    rows = read_table(spark, data_dir, "feature_roles").collect()
-    return Roles.from_rows([r.asDict() for r in rows])
+    """Column roles from the ``feature_roles`` table (a small catalogue, collected).
+
+    Remembered per file path and modification stamp, so repeated queries skip the job.
+    """
+    path = table_path(data_dir, "feature_roles")
+    key = (path, _stamp(spark, path))
+    if key not in _ROLES:
+        rows = read_table(spark, data_dir, "feature_roles").collect()
+        _ROLES[key] = Roles.from_rows([r.asDict() for r in rows])
+    return _ROLES[key]
 
 
 def load_experiment(spark: SparkSession, path: str, roles: Roles,
