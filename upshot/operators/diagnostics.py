@@ -7,6 +7,7 @@ map side, so a hot test or arm costs nothing extra), reshaped into long tables w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -114,125 +115,99 @@ def long_features(units: DataFrame, features: Sequence[str], keep: Sequence[str]
     return units.select(*keep, stacked)
 
 
-def _moments(units: DataFrame, features: Sequence[str], roles: Roles) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in features:
-        c = F.col(f)
-        aggs += [F.count(c).alias(f"{f}__n"), F.avg(c).alias(f"{f}__mean"),
-                 F.stddev_samp(c).alias(f"{f}__sd"), F.min(c).alias(f"{f}__min"),
-                 F.max(c).alias(f"{f}__max")]
-    wide = units.groupBy(roles.treatment).agg(*aggs)
-    rows = [F.struct(F.lit(f).alias("feature"), F.col(f"{f}__n").alias("n"),
-                     F.col(f"{f}__mean").alias("mean"), F.col(f"{f}__sd").alias("stddev"),
-                     F.col(f"{f}__min").alias("min"), F.col(f"{f}__max").alias("max"))
-            for f in features]
-    return wide.select(F.col(roles.treatment).alias("treatment"), F.inline(F.array(*rows)))
-
-
-QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
-
-
-def exact_order_statistics(long: DataFrame, group_cols: Sequence[str], wanted: DataFrame,
-                           id_col: str = "unit_id", accuracy: int = 10000) -> DataFrame:
-    """Values at given 1-based ranks (by value, then id) within groups, exactly.
-
-    ``long`` has ``group_cols``, ``value`` (non-null) and the id; ``wanted`` has
-    ``group_cols``, ``rank`` and ``n`` (the group size). Instead of ranking every value, an
-    approximate quantile sketch brackets each wanted rank by two values whose ranks lie
-    safely below and above it (the sketch's rank error is at most n / accuracy). One
-    counting pass finds how many values fall below each bracket, and only the rows inside
-    the brackets are ranked exactly. Wanted ranks whose bracket check fails are answered
-    from a full rank of their group.
-    """
-    g = list(group_cols)
-    spark = long.sparkSession
-    margin = 3.0 / accuracy
-    w = wanted.select(*g, "rank", "n").distinct().withColumn(
-        "_plo", F.greatest(F.lit(0.0), (F.col("rank") - 1) / F.col("n") - margin)).withColumn(
-        "_phi", F.least(F.lit(1.0), F.col("rank") / F.col("n") + margin))
-    plans = w.collect()
-    key_fields = list(long.select(*g).schema.fields)
-    out_schema = T.StructType(key_fields + [T.StructField("rank", T.LongType()),
-                                            T.StructField("value", T.DoubleType())])
-    if not plans:
-        return spark.createDataFrame([], out_schema)
-    probs = sorted({float(r["_plo"]) for r in plans} | {float(r["_phi"]) for r in plans})
-    index = {p: i + 1 for i, p in enumerate(probs)}
-    sketch = long.groupBy(*g).agg(F.percentile_approx("value", probs, accuracy).alias("_q"))
-    schema = T.StructType(key_fields + [T.StructField("_target", T.LongType()),
-                                        T.StructField("_ilo", T.IntegerType()),
-                                        T.StructField("_ihi", T.IntegerType())])
-    pos = spark.createDataFrame([tuple(r[c] for c in g) + (int(r["rank"]), index[float(r["_plo"])],
-                                                           index[float(r["_phi"])]) for r in plans], schema)
-    brackets = pos.join(sketch, g).select(*g, "_target", F.element_at("_q", F.col("_ilo")).alias("_vlo"),
-                                          F.element_at("_q", F.col("_ihi")).alias("_vhi"))
-    brackets = spark.createDataFrame(brackets.collect(), brackets.schema)
-    # each row meets the few brackets of its group; the broadcast join and filter are one stage
-    tagged = long.join(F.broadcast(brackets), g)
-    inside_cond = (F.col("value") >= F.col("_vlo")) & (F.col("value") <= F.col("_vhi"))
-    counts = tagged.groupBy(*g, "_target").agg(
-        F.count_if(F.col("value") < F.col("_vlo")).alias("_below"),
-        F.count_if(inside_cond).alias("_inside")).collect()
-    ok_rows = [tuple(r[c] for c in g) + (int(r["_target"]), int(r["_below"])) for r in counts
-               if r["_below"] < r["_target"] <= r["_below"] + r["_inside"]]
-    ok_schema = T.StructType(key_fields + [T.StructField("_target", T.LongType()),
-                                           T.StructField("_below", T.LongType())])
-    ok = spark.createDataFrame(ok_rows, ok_schema)
-    inside = tagged.where(inside_cond).join(F.broadcast(ok), g + ["_target"])
-    answered = _value_at_rank(inside, g, "_below")
-    if len(ok_rows) < len(plans):
-        missing = w.select(*g, F.col("rank").alias("_target")).join(
-            F.broadcast(ok.select(*g, "_target")), g + ["_target"], "left_anti")
-        rest = long.join(F.broadcast(missing), g).withColumn("_below", F.lit(0).cast("bigint"))
-        answered = answered.unionByName(_value_at_rank(rest, g, "_below"))
-    return answered
-
-
-def _value_at_rank(rows: DataFrame, g: list[str], below_col: str) -> DataFrame:
-    """The value at rank ``_target`` from rows of a bracket with ``below_col`` values under it.
+def _value_at_rank(rows: DataFrame, g: list[str]) -> DataFrame:
+    """Values at ranks ``_lo`` and ``_hi`` of each bracket, from rows inside the bracket.
 
     Ties are collapsed by counting rows per distinct value (map-side), and a distributed
-    running count over the distinct values finds where the target rank falls.
+    running count over the distinct values, offset by ``_below`` (rows under the
+    bracket), finds where each rank falls.
     """
-    per_value = rows.groupBy(*g, "_target", "value").agg(
-        F.count(F.lit(1)).alias("_c"), F.first(below_col).alias("_b"))
-    cum = running_totals(per_value, [F.col("value").asc()], ["_c"], g + ["_target"])
+    keys = g + ["_q"]
+    per_value = rows.groupBy(*keys, "value").agg(
+        F.count(F.lit(1)).alias("_c"), F.first("_below").alias("_b"),
+        F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
+    cum = running_totals(per_value, [F.col("value").asc()], ["_c"], keys)
     reach = F.col("_b") + F.col("_c_cum")
-    hit = cum.where((reach >= F.col("_target")) & (reach - F.col("_c") < F.col("_target")))
-    return hit.select(*g, F.col("_target").alias("rank"), "value")
+    hits = []
+    for which in ("_lo", "_hi"):
+        hits.append(cum.where((reach >= F.col(which)) & (reach - F.col("_c") < F.col(which)))
+                    .select(*keys, F.lit(which).alias("_which"), "value"))
+    return hits[0].unionByName(hits[1])
+
+
+QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
-def covariate_balance(units: DataFrame, roles: Roles = Roles(),
-                      features: Sequence[str] | None = None) -> DataFrame:
+def covariate_balance(units: DataFrame, roles: Roles = Roles(), features: Sequence[str] | None = None,
+                      accuracy: int = 10000, margin: float = 0.002) -> DataFrame:
     """Per feature and arm: n, mean, sample sd, min, exact quartiles and max.
 
-    Quartiles interpolate linearly at 0-based position p * (n - 1), from the exact values
-    at the two neighbouring ranks (see :func:`exact_order_statistics`). Nulls are left out.
+    Quartiles interpolate linearly at 0-based position p * (n - 1). Exact without ranking
+    every value: one aggregation pass gives the moments and, from a quantile sketch, a
+    bracket of values around each quartile (probabilities p -/+ ``margin``, far wider
+    than the sketch's error). One counting pass finds the values below each bracket; only
+    rows inside brackets are counted per distinct value (ties collapse map-side) and
+    accumulated in order. A bracket that misses its ranks widens to the whole group.
+    Nulls are left out.
     """
+    spark = units.sparkSession
     features = list(features or roles.features)
-    stats = _moments(units, features, roles)
+    probs = sorted({max(0.0, p - margin) for _, p in QUARTILES} | {min(1.0, p + margin) for _, p in QUARTILES})
+    aggs = []
+    for f in features:
+        c = F.col(f)
+        aggs += [F.count(c).alias(f"{f}__n"), F.avg(c).alias(f"{f}__mean"), F.stddev_samp(c).alias(f"{f}__sd"),
+                 F.min(c).alias(f"{f}__min"), F.max(c).alias(f"{f}__max"),
+                 F.percentile_approx(c, probs, accuracy).alias(f"{f}__q")]
+    wide = units.where(F.col(roles.treatment).isNotNull()).groupBy(roles.treatment).agg(*aggs).collect()
+    stats, brackets = [], []
+    for row in wide:
+        arm = int(row[roles.treatment])
+        for f in features:
+            n = row[f"{f}__n"]
+            stats.append((f, arm, n, row[f"{f}__mean"], row[f"{f}__sd"], row[f"{f}__min"], row[f"{f}__max"]))
+            if not n:
+                continue
+            sketch = dict(zip(probs, row[f"{f}__q"]))
+            for name, p in QUARTILES:
+                pos = p * (n - 1)
+                lo, hi = math.floor(pos) + 1, math.ceil(pos) + 1
+                brackets.append((f, arm, name, lo, hi, pos - math.floor(pos),
+                                 sketch[max(0.0, p - margin)], sketch[min(1.0, p + margin)]))
     long = long_features(units, features, [roles.id_col, roles.treatment]) \
         .where(F.col("value").isNotNull() & F.col(roles.treatment).isNotNull()) \
-        .withColumnRenamed(roles.treatment, "treatment")
-    pos_rows = []
-    for name, p in QUARTILES:
-        pos = F.lit(p) * (F.col("n") - 1)
-        pos_rows.append(F.struct(F.lit(name).alias("q"), (F.floor(pos) + 1).cast("bigint").alias("lo"),
-                                 (F.ceil(pos) + 1).cast("bigint").alias("hi"),
-                                 (pos - F.floor(pos)).alias("frac")))
-    wanted = stats.where(F.col("n") > 0).select("feature", "treatment", "n", F.inline(F.array(*pos_rows)))
-    needed = wanted.select("feature", "treatment", "n", F.explode(F.array_distinct(
-        F.array("lo", "hi"))).alias("rank")).distinct()
-    values = exact_order_statistics(long, ["feature", "treatment"], needed, roles.id_col)
-    lo = values.withColumnRenamed("rank", "lo").withColumnRenamed("value", "v_lo")
-    hi = values.withColumnRenamed("rank", "hi").withColumnRenamed("value", "v_hi")
-    q = (wanted.join(lo, ["feature", "treatment", "lo"]).join(hi, ["feature", "treatment", "hi"])
-         .select("feature", "treatment", "q",
-                 (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("v")))
-    pivoted = q.groupBy("feature", "treatment").pivot("q", [n for n, _ in QUARTILES]).agg(F.first("v"))
-    out = stats.join(pivoted, ["feature", "treatment"], "left")
-    return out.select("feature", F.col("treatment").cast("int"), F.col("n").cast("bigint"),
-                      "mean", "stddev", "min", "q1", "median", "q3", "max")
+        .select("feature", F.col(roles.treatment).cast("int").alias("treatment"), "value")
+    g = ["feature", "treatment"]
+    bschema = "feature string, treatment int, _q string, _lo long, _hi long, _frac double, _vlo double, _vhi double"
+    result: dict = {}
+    if brackets:
+        bdf = spark.createDataFrame(brackets, bschema)
+        tagged = long.join(F.broadcast(bdf), g)
+        inside = (F.col("value") >= F.col("_vlo")) & (F.col("value") <= F.col("_vhi"))
+        counts = tagged.groupBy(*g, "_q").agg(F.count_if(F.col("value") < F.col("_vlo")).alias("_below"),
+                                              F.count_if(inside).alias("_inside")).collect()
+        found = {(r["feature"], r["treatment"], r["_q"]): (r["_below"], r["_inside"]) for r in counts}
+        final = []
+        for f, arm, name, lo, hi, frac, vlo, vhi in brackets:
+            below, count_in = found.get((f, arm, name), (0, 0))
+            if below < lo and below + count_in >= hi:
+                final.append((f, arm, name, lo, hi, frac, vlo, vhi, below))
+            else:
+                final.append((f, arm, name, lo, hi, frac, float("-inf"), float("inf"), 0))
+        fdf = spark.createDataFrame(final, bschema + ", _below long")
+        rows = long.join(F.broadcast(fdf), g).where(inside)
+        for r in _value_at_rank(rows, g).collect():
+            result[(r["feature"], r["treatment"], r["_q"], r["_which"])] = r["value"]
+        fracs = {(f, arm, name): frac for f, arm, name, _, _, frac, _, _ in brackets}
+    out = []
+    for f, arm, n, mean, sd, mn, mx in stats:
+        qs = []
+        for name, _ in QUARTILES:
+            vlo, vhi = result.get((f, arm, name, "_lo")), result.get((f, arm, name, "_hi"))
+            qs.append(None if vlo is None or vhi is None else vlo + fracs[(f, arm, name)] * (vhi - vlo))
+        out.append((f, arm, n, mean, sd, mn, *qs, mx))
+    return spark.createDataFrame(out, "feature string, treatment int, n bigint, mean double, stddev double, "
+                                      "min double, q1 double, median double, q3 double, max double")
 
 
 def covariate_balance_approx(units: DataFrame, roles: Roles = Roles(),
