@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import json
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -58,14 +59,22 @@ def p1(col: str) -> Column:
     return vector_to_array(F.col(col))[1]
 
 
+ROWS_PER_TRAINING_PARTITION = 10_000
+
+
 def training_frame(df: DataFrame, id_col: str, num_partitions: int | None = None) -> DataFrame:
-    """Hash-partition by id and sort within partitions, then cache for iterative fits.
+    """Hash-partition by id, sort within partitions, and cache for iterative fits.
 
     Tree learners sample rows per partition, so a fixed layout makes a seeded fit
-    repeatable whatever the layout of the input.
+    repeatable whatever the layout of the input. Boosting runs several small jobs per
+    round; the partition count follows the data (about 10k rows each, at most the
+    shuffle-partition setting) so that small frames do not pay for idle tasks each round.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, id_col).sortWithinPartitions(id_col).persist()
+    if not num_partitions:
+        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.count()
+        num_partitions = max(1, min(cap, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
+    return df.repartition(num_partitions, id_col).sortWithinPartitions(id_col).persist()
 
 
 def parallel(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
