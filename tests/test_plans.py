@@ -19,14 +19,17 @@ def test_no_row_at_a_time_python(spark, small_dir, name):
     assert "BatchEvalPython" not in plan
 
 
-def test_scan_reads_only_needed_columns(spark, small_dir):
+def test_scan_reads_only_needed_columns_of_the_clean_partition(spark, small_dir):
     plan = _plan(queries.arm_summary(spark, small_dir))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "trials" in line][0]
-    assert "source_file" not in scan and "exposed_at" not in scan
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "source_file" not in scan and "exposed_at" not in scan and "f3" not in scan
+    assert "PartitionFilters: [isnotnull(status" in scan and "clean" in scan
 
 
 def test_dedupe_limits_rows_before_the_shuffle(spark, small_dir):
-    plan = _plan(queries.clean_trials(spark, small_dir))
+    from upshot.operators import cleaning
+    from upshot.sources import tables
+    plan = _plan(cleaning.clean_trials(tables.load_trials(spark, small_dir)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 

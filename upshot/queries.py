@@ -28,10 +28,23 @@ def _roles(spark: SparkSession, data_dir: str) -> Roles:
     return tables.read_roles(spark, data_dir)
 
 
-def _clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
+def _cleaned(spark: SparkSession, data_dir: str) -> tuple[str, Roles, list[str]]:
+    """Output folder of the cleaning job for ``data_dir``, running the job if needed."""
+    from upshot.plans import cleaning as clean_plan
+    from upshot.plans import store
     roles = _roles(spark, data_dir)
     trials = tables.load_trials(spark, data_dir, roles)
-    return cleaning.clean_trials(trials, roles), roles
+    out = store.job_dir(spark, "clean", data_dir, "trials", "feature_roles")
+    if not store.is_done(spark, out):
+        clean_plan.clean_job(spark, trials, roles, out)
+    return out, roles, trials.columns
+
+
+def _clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
+    """The clean units, read from the written output of the cleaning job."""
+    from upshot.plans import cleaning as clean_plan
+    out, roles, columns = _cleaned(spark, data_dir)
+    return clean_plan.read_clean(spark, out, columns), roles
 
 
 def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +77,9 @@ def clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units whose current record is invalid, with the first failing column."""
-    roles = _roles(spark, data_dir)
-    return cleaning.quarantined_trials(tables.load_trials(spark, data_dir, roles), roles)
+    from upshot.plans import cleaning as clean_plan
+    out, _, _ = _cleaned(spark, data_dir)
+    return clean_plan.read_quarantine(spark, out)
 
 
 def select_arm(spark: SparkSession, data_dir: str, arm: int = 1) -> DataFrame:
