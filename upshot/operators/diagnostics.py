@@ -274,19 +274,26 @@ def feature_density(units: DataFrame, roles: Roles = Roles(), n_bins: int = 50,
 
 def feature_correlation(units: DataFrame, roles: Roles = Roles(), threshold: float = 0.5,
                         features: Sequence[str] | None = None) -> DataFrame:
-    """Pearson r of every feature pair in one pass; null for a constant feature."""
+    """Pearson r of every feature pair; null for a constant feature.
+
+    Two passes over the rows with every feature present: the means (a handful of numbers
+    collected), then plain sums of centered products for all pairs. Centering first keeps
+    the sums numerically stable, and simple sums aggregate far faster than one
+    co-moment aggregate per pair.
+    """
     features = list(features or roles.features)
+    complete = units.where(F.expr(" AND ".join(f"`{f}` IS NOT NULL" for f in features)) if features else "true")
+    means = complete.agg(*[F.avg(f).alias(f) for f in features]).first()
+    centered = {f: F.col(f) - F.lit(means[f] if means[f] is not None else 0.0) for f in features}
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    aggs = [F.stddev_samp(f).alias(f"{f}__sd") for f in features]
-    aggs += [F.covar_samp(a, b).alias(f"{a}__{b}__cov") for a, b in pairs]
-    wide = units.agg(*aggs)
+    sums = complete.agg(*[F.sum(centered[f] * centered[f]).alias(f"{f}__ss") for f in features],
+                        *[F.sum(centered[a] * centered[b]).alias(f"{a}__{b}__sp") for a, b in pairs])
     rows = []
     for a, b in pairs:
-        den = F.col(f"{a}__sd") * F.col(f"{b}__sd")
-        r = F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
-                                                           F.try_divide(F.col(f"{a}__{b}__cov"), den))))
+        den = F.sqrt(F.col(f"{a}__ss") * F.col(f"{b}__ss"))
+        r = F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"{a}__{b}__sp") / den)))
         rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
-    out = wide.select(F.inline(F.array(*rows)))
+    out = sums.select(F.inline(F.array(*rows)))
     return out.withColumn("strong", F.abs(F.col("r")) >= F.lit(threshold))
 
 
