@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from upshot.functions.expressions import rate_diff, ratio
-from upshot.operators.ranking import ordered_rank, running_totals
+from upshot.operators.ranking import running_totals
+from upshot.operators.selection import rows_at_ranks
 from upshot.sources.schemas import Roles
 
 GROUPS = ("overall", "treated", "control")
@@ -297,21 +298,57 @@ def feature_correlation(units: DataFrame, roles: Roles = Roles(), threshold: flo
     return out.withColumn("strong", F.abs(F.col("r")) >= F.lit(threshold))
 
 
+def bucket_boundaries(long: DataFrame, q: int = 4, id_col: str = "unit_id") -> DataFrame:
+    """Per feature, the (value, id) where each bucket 2..q begins.
+
+    With ranks r by (value, id) and bucket = max(1, ceil(q (r - 1) / (n - 1))), bucket b
+    begins at rank floor((b - 1) (n - 1) / q) + 2. The boundary rows are found by exact
+    selection (see :mod:`upshot.operators.selection`), so no row-level shuffle is needed.
+    """
+    spark = long.sparkSession
+
+    def starts(n: int) -> list[tuple[int, float]]:
+        if n < 2:
+            return []
+        return [((b - 1) * (n - 1) // q + 2, (b - 1) / q) for b in range(2, q + 1)]
+
+    sizes, found = rows_at_ranks(long, ["feature"], starts, "value", id_col)
+    rows = []
+    for (f,), n in sizes.items():
+        for r, _ in starts(n):
+            value, uid = found[(f, r)]
+            rows.append((f, value, uid))
+    return spark.createDataFrame(rows, "feature string, _bv double, _bid long")
+
+
+def assign_buckets(long: DataFrame, boundaries: DataFrame, id_col: str = "unit_id") -> DataFrame:
+    """Add ``bucket``: 1 plus the number of boundaries at or below the row's (value, id).
+
+    A broadcast join with a few rows per feature and a sum over them: a narrow map.
+    """
+    b = boundaries.groupBy("feature").agg(F.collect_list(F.struct("_bv", "_bid")).alias("_bounds"))
+    j = long.join(F.broadcast(b), "feature", "left")
+    reached = F.aggregate(
+        F.coalesce(F.col("_bounds"), F.array().cast("array<struct<_bv:double,_bid:bigint>>")), F.lit(0),
+        lambda acc, t: acc + F.when(t["_bv"].isNotNull() & ((F.col("value") > t["_bv"]) | (
+            (F.col("value") == t["_bv"]) & (F.col(id_col) >= t["_bid"]))), 1).otherwise(0))
+    return j.withColumn("bucket", (F.lit(1) + reached).cast("int")).drop("_bounds")
+
+
 def quantile_buckets(units: DataFrame, roles: Roles = Roles(), q: int = 4,
                      features: Sequence[str] | None = None,
                      keep: Sequence[str] = ()) -> DataFrame:
     """Equal-frequency bucket of every unit for every feature, ties split by unit id.
 
     With 1-based rank r of n rows by (value, id): bucket = max(1, ceil(q (r - 1) / (n - 1))).
+    Only the q - 1 boundary rows per feature are located exactly; every unit's bucket is
+    then a comparison with them, so the unit-feature rows never shuffle.
     """
     features = list(features or roles.features)
-    long = long_features(units, features, [roles.id_col, *keep])
-    ranked = ordered_rank(long, [F.col("value").asc_nulls_last(), F.col(roles.id_col).asc()], ["feature"])
-    n = ranked.groupBy("feature").agg(F.max("rank").alias("_n"))
-    out = ranked.join(F.broadcast(n), "feature")
-    bucket = F.when(F.col("_n") <= 1, F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.ceil(F.lit(q) * (F.col("rank") - 1) / (F.col("_n") - 1))))
-    return out.select(roles.id_col, "feature", bucket.cast("int").alias("bucket"), *keep)
+    long = long_features(units, features, [roles.id_col, *keep]).where(F.col("value").isNotNull())
+    bounds = bucket_boundaries(long, q, roles.id_col)
+    out = assign_buckets(long, bounds, roles.id_col)
+    return out.select(roles.id_col, "feature", "bucket", *keep)
 
 
 def quartile_uplift(units: DataFrame, roles: Roles = Roles(), q: int = 4,

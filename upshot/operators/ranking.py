@@ -67,17 +67,13 @@ def _offsets(stats: DataFrame, group_cols: list[str], sums: dict[str, str]) -> D
         keep = [c for c in stats.columns if c not in group_cols and c != "_part" and c not in sums.values()]
         fields = [stats.schema[g] for g in group_cols] + [stats.schema["_part"]] + [stats.schema[c] for c in keep]
         fields += [T.StructField(k, stats.schema[src].dataType) for k, src in sums.items()]
-        return F.broadcast(df_from_rows(stats.sparkSession, out, T.StructType(fields)))
+        return F.broadcast(stats.sparkSession.createDataFrame(out, T.StructType(fields)))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     keep = [c for c in stats.columns if c not in sums.values()]
     return stats.select(*keep, *[F.coalesce(F.sum(src).over(before), F.lit(0)).cast(stats.schema[src].dataType)
                                  .alias(k) for k, src in sums.items()])
 
 
-def df_from_rows(spark, rows, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def ordered_rank(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str] = (),
                  rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``rank_col``: the row number within ``group_cols`` by ``order``.
