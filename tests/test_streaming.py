@@ -54,3 +54,18 @@ def test_restart_counts_nothing_twice(spark, trials, small_dir, scratch):
     expected = diagnostics.per_test_arm_summary(cleaning.clean_trials(trials), tests)
     assert_same_rows(spark_to_pandas(s2.arm_summary(spark, tests)), spark_to_pandas(expected), rel=1e-12)
     assert_same_rows(spark_to_pandas(s2.clean(spark)), spark_to_pandas(cleaning.clean_trials(trials)))
+
+
+def test_streamed_scores_equal_batch_scores(spark, trials, scratch):
+    from upshot.learners import SLearner
+    from upshot.learners.base import load_model
+
+    clean = cleaning.clean_trials(trials)
+    SLearner(max_iter=5).fit(clean).write().overwrite().save(f"{scratch}/model")
+    model = load_model(f"{scratch}/model", spark)
+    _files(trials, f"{scratch}/in", 5, 4)
+    s = RecordStream(f"{scratch}/out", n_buckets=8, model=model, model_name="s_learner")
+    s.run(spark, f"{scratch}/in", max_files_per_trigger=1)
+    streamed = {r["unit_id"]: r["tau"] for r in s.scores(spark).collect()}
+    batch = {r["unit_id"]: r["tau"] for r in model.transform(clean).select("unit_id", "tau").collect()}
+    assert streamed == batch
