@@ -106,3 +106,19 @@ def test_area_unchanged_by_monotone_rescaling(ten):
     a = metrics.auuc(metrics.qini_curve(ten, n_bins=3), n_bins=3).first()["auuc"]
     b = metrics.auuc(metrics.qini_curve(scaled, n_bins=3), n_bins=3).first()["auuc"]
     assert a == pytest.approx(b)
+
+
+def test_auuc_evaluator_matches_the_area(ten):
+    from upshot.operators.metrics import AuucEvaluator
+    ev = AuucEvaluator(scoreCol="score", numBins=3)
+    assert ev.isLargerBetter() and ev.evaluate(ten) == pytest.approx(0.15)
+
+
+def test_split_sink_round_trip(spark, scratch):
+    from upshot.sources.splits import read_split, write_splits
+    df = spark.createDataFrame([(1, "train", 0.5), (2, "test", 1.5), (3, "test", 2.5)],
+                               "unit_id long, split string, f0 double")
+    write_splits(df, f"{scratch}/s", ["unit_id", "f0"])
+    got = sorted(r["unit_id"] for r in read_split(spark, f"{scratch}/s", "test", ["unit_id", "f0"]).collect())
+    assert got == [2, 3]
+    assert read_split(spark, f"{scratch}/s", "val", ["unit_id"]).count() == 0

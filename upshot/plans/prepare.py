@@ -21,6 +21,8 @@ from upshot.operators import cleaning, diagnostics, sampling
 from upshot.operators.features import ShiftLogModel, ShiftLogTransformer
 from upshot.plans.store import mark_done
 from upshot.sources.schemas import Roles
+from upshot.sources.splits import read_split as read_split_files
+from upshot.sources.splits import write_splits
 
 SPLITS = ("train", "val", "test")
 
@@ -56,8 +58,7 @@ def prepare_experiment(spark: SparkSession, trials: DataFrame, roles: Roles, out
     split = spark.read.parquet(staged)
     transform = ShiftLogTransformer(skewedCols=list(roles.skewed)).fit(split.where(F.col("split") == "train"))
     transform.write().overwrite().save(f"{out}/shift_model")
-    transform.transform(split).select(roles.id_col, *roles.features, *roles.binary, "split") \
-        .write.mode("overwrite").partitionBy("split").parquet(f"{out}/splits")
+    write_splits(transform.transform(split), f"{out}/splits", [roles.id_col, *roles.features, *roles.binary])
     train = read_split(spark, out, "train", roles)
     write_class_weights(diagnostics.class_weights(train, roles), f"{out}/class_weights")
     mark_done(spark, out)
@@ -66,8 +67,7 @@ def prepare_experiment(spark: SparkSession, trials: DataFrame, roles: Roles, out
 
 def read_split(spark: SparkSession, out: str, name: str = "test", roles: Roles = Roles()) -> DataFrame:
     """One written split; the partition filter means only its files are read."""
-    df = spark.read.parquet(f"{out}/splits").where(F.col("split") == F.lit(name))
-    return df.select(roles.id_col, *roles.features, *roles.binary)
+    return read_split_files(spark, f"{out}/splits", name, [roles.id_col, *roles.features, *roles.binary])
 
 
 def read_prepared(spark: SparkSession, out: str, roles: Roles = Roles()) -> DataFrame:
