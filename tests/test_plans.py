@@ -40,15 +40,9 @@ def test_reading_one_split_prunes_partitions(spark, small_dir):
     assert df.count() > 0
 
 
-def test_scores_join_units_without_reshuffling(spark, small_dir):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = queries.align_units(spark, small_dir)
-        df.collect()
-        final = _plan(df).split("Initial Plan")[0]
-        assert final.count("Exchange hashpartitioning") == 2
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_repeated_scores_merge_before_the_shuffle(spark, small_dir):
+    plan = _plan(queries.align_units(spark, small_dir))
+    assert "partial_max_by" in plan
 
 
 def test_unknown_split_gives_no_rows(spark, small_dir):

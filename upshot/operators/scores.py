@@ -9,16 +9,13 @@ from upshot.functions.expressions import rate_diff
 from upshot.sources.schemas import Roles
 
 
-def current_scores(unit_scores: DataFrame, by_unit: bool = False) -> DataFrame:
+def current_scores(unit_scores: DataFrame) -> DataFrame:
     """The latest score row of each (unit, model), with the number of rows it replaced.
 
-    ``max_by`` over fixed-width columns runs as a hash aggregate. With ``by_unit`` the
-    rows are first hash-partitioned on the unit id alone, so a later join with units
-    partitioned the same way needs no further exchange (rescored rows are rare, so
-    little map-side merging is lost).
+    ``max_by`` over fixed-width columns runs as a hash aggregate with map-side partial
+    aggregation, so even a (unit, model) rescored into a large share of the rows is
+    merged before the shuffle; the later join moves only deduplicated rows.
     """
-    if by_unit:
-        unit_scores = unit_scores.repartition("unit_id")
     return unit_scores.groupBy("unit_id", "model").agg(
         F.max_by("score", "scored_at").alias("score"),
         F.max("scored_at").alias("scored_at"),
@@ -37,7 +34,7 @@ def align_units(units: DataFrame, unit_scores: DataFrame, roles: Roles = Roles()
     outside ``units`` are dropped. Both sides are large, so this is a shuffle join on the
     unit id.
     """
-    cur = current_scores(unit_scores, by_unit=True).where(_usable()).select("unit_id", "model", "score")
+    cur = current_scores(unit_scores).where(_usable()).select("unit_id", "model", "score")
     facts = units.select(F.col(roles.id_col).alias("unit_id"), "test_id",
                          F.col(roles.treatment).alias("treatment"),
                          F.col(roles.outcome).alias("visit"),
@@ -48,7 +45,7 @@ def align_units(units: DataFrame, unit_scores: DataFrame, roles: Roles = Roles()
 
 def score_quality_report(units: DataFrame, unit_scores: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """Per model, counts of score rows that cannot be used as they are."""
-    cur = current_scores(unit_scores, by_unit=True)
+    cur = current_scores(unit_scores)
     known = units.select(F.col(roles.id_col).alias("unit_id"), F.lit(True).alias("_known"))
     j = cur.join(known, "unit_id", "left")
     s = F.col("score")
