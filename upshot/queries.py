@@ -127,66 +127,79 @@ def shift_log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- diagnostics ----------------------------------------------------------------------
 
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit count, treatment rate and outcome rates of all clean units, the treated and the control."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.arm_summary(units, roles)
 
 
 def per_test_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arm summary per test of the catalogue, overall and by arm, empty groups included."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.per_test_arm_summary(units, tables.read_table(spark, data_dir, "tests"), roles)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percentage of each value of conversion, visit and treatment among clean units."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.class_balance(units, roles)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negatives over positives for each outcome, both arms pooled: the weight of a positive row."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.class_weights(units, roles)
 
 
 def empirical_ate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean visit of treated minus control units, with both arm sizes and rates."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.empirical_ate(units, roles)
 
 
 def per_test_ate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical effect on visit per test, beside its planned and observed treated share."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.per_test_ate(units, tables.read_table(spark, data_dir, "tests"), roles)
 
 
 def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and arm: n, mean, sd, range and exact quartiles, to check randomization."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.covariate_balance(units, roles)
 
 
 def covariate_balance_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Covariate balance after the shift-and-log transform of the skewed features."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.covariate_balance(_shift_log(units, roles.skewed), roles)
 
 
 def covariate_balance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and arm quartiles from a quantile sketch, for very large tables."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.covariate_balance_approx(units, roles)
 
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of each feature per arm on 50 shared equal-width bins."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.feature_density(units, roles)
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every feature pair, flagging |r| >= 0.5."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.feature_correlation(units, roles)
 
 
 def quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartile of every clean unit for every feature, ties split by unit id."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.quantile_buckets(units, roles)
 
 
 def quartile_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treated minus control mean outcome per outcome, feature and feature quartile."""
     units, roles = _clean(spark, data_dir)
     return diagnostics.quartile_uplift(units, roles)
 
@@ -194,52 +207,63 @@ def quartile_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- outside scores -------------------------------------------------------------------
 
 def align_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean units joined to their current valid outside score, one row per unit and model."""
     return _aligned(spark, data_dir)
 
 
 def score_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: score rows superseded, null, NaN, of unknown units, and usable."""
     units, roles = _clean(spark, data_dir)
     return scores.score_quality_report(units, tables.read_table(spark, data_dir, "unit_scores"), roles)
 
 
 def uplift_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean outside score of each model beside the empirical effect on its units."""
     return scores.uplift_calibration(_aligned(spark, data_dir))
 
 
 # --- ranking metrics ------------------------------------------------------------------
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False and true positive rate for visit at every distinct score threshold, per model."""
     return metrics.roc_curve(_aligned(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area of each model's score for visit, ties counting one half."""
     return metrics.roc_auc(_aligned(spark, data_dir))
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area from equal-frequency score bins, within 0.005 of the exact area."""
     return metrics.roc_auc_approx(_aligned(spark, data_dir))
 
 
 def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative incremental visits at each of 100 prefixes of each model's ranking."""
     return metrics.qini_curve(_aligned(spark, data_dir), n_bins=N_BINS).select(
         "model", "bin", "proportion", "gain")
 
 
 def auuc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area between each model's Qini curve and the random line, not normalized."""
     curve = metrics.qini_curve(_aligned(spark, data_dir), n_bins=N_BINS)
     return metrics.auuc(curve, n_bins=N_BINS).select("model", "n", "auuc")
 
 
 def qini_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All models' Qini curves with the random-targeting baseline, for plotting."""
     return metrics.qini_comparison(metrics.qini_curve(_aligned(spark, data_dir), n_bins=N_BINS), N_BINS)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outside models ranked by AUUC, best first."""
     curve = metrics.qini_curve(_aligned(spark, data_dir), n_bins=N_BINS)
     return metrics.leaderboard(metrics.auuc(curve, n_bins=N_BINS)).select("rank", "model", "auuc")
 
 
 def per_test_auuc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUUC of each outside model within each test."""
     curve = metrics.qini_curve(_aligned(spark, data_dir), group_cols=["test_id", "model"], n_bins=N_BINS)
     return metrics.auuc(curve, ["test_id", "model"], N_BINS).select("test_id", "model", "n", "auuc")
 
@@ -247,15 +271,18 @@ def per_test_auuc(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- targeting ------------------------------------------------------------------------
 
 def select_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units to treat under the published budget: the top floor(budget / cost) by effect."""
     return policy.select_targets(_effect_population(spark, data_dir), PUBLISHED_BUDGET, PUBLISHED_COST)
 
 
 def policy_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, cost and ROI of effect-based targeting under the published budget."""
     return policy.policy_roi(_effect_population(spark, data_dir), PUBLISHED_BUDGET, PUBLISHED_COST,
                              PUBLISHED_VALUE)
 
 
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROI of random, response and effect-based targeting under the published budget."""
     aligned = _aligned(spark, data_dir)
     pop = aligned.where(F.col("model") == EFFECT_MODEL).select("unit_id", F.col("score").alias("tau"))
     resp = aligned.where(F.col("model") == RESPONSE_MODEL).select("unit_id", F.col("score").alias("p_response"))
@@ -263,16 +290,19 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental outcomes and break-even value at each budget and cost of the grid."""
     return policy.budget_sensitivity(_effect_population(spark, data_dir),
                                      tables.read_table(spark, data_dir, "budget_grid"))
 
 
 def roi_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROI of effect-based targeting for every scenario of the budget grid."""
     return policy.roi_frontier(_effect_population(spark, data_dir),
                                tables.read_table(spark, data_dir, "budget_grid"))
 
 
 def per_test_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect-based targeting within each test under its own budget, cost and value."""
     return policy.per_test_policy(_effect_population(spark, data_dir),
                                   tables.read_table(spark, data_dir, "tests"))
 
