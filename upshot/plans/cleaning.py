@@ -17,6 +17,7 @@ from upshot.sources.schemas import Roles
 
 
 def clean_job(spark: SparkSession, trials: DataFrame, roles: Roles, out: str) -> str:
+    """Write the current record of every unit under ``out/records``, partitioned by status."""
     current = cleaning.current_records(trials, roles)
     status = F.when(F.col(cleaning.REASON).isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     current.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{out}/records")
@@ -25,10 +26,12 @@ def clean_job(spark: SparkSession, trials: DataFrame, roles: Roles, out: str) ->
 
 
 def read_clean(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
+    """The clean table: current valid records, only the clean partition is read."""
     records = spark.read.parquet(f"{out}/records").where(F.col("status") == "clean")
     return records.select(*columns)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine table: units whose current record is invalid, with the reason."""
     records = spark.read.parquet(f"{out}/records").where(F.col("status") == "quarantine")
     return records.select(*cleaning.QUARANTINE_COLUMNS)

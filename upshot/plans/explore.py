@@ -18,6 +18,7 @@ from upshot.sources.schemas import Roles
 
 def explore_experiment(spark: SparkSession, units: DataFrame, out: str, roles: Roles = Roles(),
                        positivity: Callable[[], tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
+    """Write each diagnostic table of ``units`` under ``out``; one row per table written."""
     units = units.select(roles.id_col, "test_id", *roles.features, *roles.binary)
     tables: dict[str, Callable[[], DataFrame]] = {
         "class_balance": lambda: diagnostics.class_balance(units, roles),

@@ -32,6 +32,7 @@ CLASS_WEIGHTS_SCHEMA = T.StructType([
 
 
 def write_class_weights(weights: DataFrame, path: str) -> None:
+    """Write the class weights as one small JSON file, replacing old output."""
     weights.coalesce(1).write.mode("overwrite").json(path)
 
 
@@ -41,6 +42,7 @@ def read_class_weights(spark: SparkSession, path: str) -> DataFrame:
 
 
 def outcome_weight(spark: SparkSession, path: str, outcome: str) -> float | None:
+    """The saved weight of one outcome (None when it has no positives)."""
     row = read_class_weights(spark, path).where(F.col("outcome") == outcome).first()
     return None if row is None else row["weight"]
 
@@ -71,10 +73,12 @@ def read_split(spark: SparkSession, out: str, name: str = "test", roles: Roles =
 
 
 def read_prepared(spark: SparkSession, out: str, roles: Roles = Roles()) -> DataFrame:
+    """All written splits with their split label."""
     return spark.read.parquet(f"{out}/splits").select(roles.id_col, "split", *roles.features, *roles.binary)
 
 
 def load_shift_model(out: str) -> ShiftLogModel:
+    """The fitted shift-and-log transform saved by the preparation job."""
     return ShiftLogModel.load(f"{out}/shift_model")
 
 

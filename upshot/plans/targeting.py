@@ -19,6 +19,7 @@ def target_under_budget(spark: SparkSession, trials: DataFrame, unit_scores: Dat
                         roles: Roles = Roles(), effect_model: str = "xlearner_v2",
                         response_model: str = "resp_gbt_v3", budget: float = 10_000.0,
                         cost_per_unit: float = 0.18, value_per_outcome: float = 1.0) -> DataFrame:
+    """Write validation, score quality, target lists and the comparison; return the comparison."""
     cleaning.validate_experiment(trials, roles).write.mode("overwrite").parquet(f"{out}/validation")
     units = cleaning.clean_trials(trials, roles)
     scores.score_quality_report(units, unit_scores, roles).write.mode("overwrite").parquet(f"{out}/score_quality")

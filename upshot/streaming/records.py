@@ -31,6 +31,7 @@ BUCKET = "_bucket"
 
 
 def bucket_of(id_col: str, n_buckets: int):
+    """Hash bucket of a unit id: the partition of the current-record table it lives in."""
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_buckets)).cast("int")
 
 
@@ -82,6 +83,7 @@ class RecordStream:
             .where("_in").drop("_in")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch into the touched buckets (see the module description)."""
         spark = batch.sparkSession
         r = self.roles
         incoming = batch.withColumn("reason", invalid_reason(r)).withColumn(BUCKET, bucket_of(r.id_col, self.n_buckets))
@@ -125,6 +127,7 @@ class RecordStream:
     def start(self, spark: SparkSession, source_dir: str, glob: str = "*.parquet",
               max_files_per_trigger: int | None = None, available_now: bool = True,
               processing_time: str | None = None):
+        """Start the stream over parquet files landing in ``source_dir``."""
         check_source(spark, source_dir, glob, self.roles)
         reader = spark.readStream.schema(TRIALS_SCHEMA).option("pathGlobFilter", glob)
         if max_files_per_trigger:
@@ -150,14 +153,17 @@ class RecordStream:
         return spark.read.parquet(self.records_path)
 
     def clean(self, spark: SparkSession) -> DataFrame:
+        """The maintained clean table: current valid records."""
         cols = [f.name for f in TRIALS_SCHEMA.fields]
         return self.records(spark).where(F.col("reason").isNull()).select(*cols)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
+        """The maintained quarantine: units whose current record is invalid."""
         return self.records(spark).where(F.col("reason").isNotNull()).select(
             "unit_id", "test_id", "loaded_at", "source_file", "reason")
 
     def scores(self, spark: SparkSession) -> DataFrame:
+        """The maintained scores of the clean units, when the stream scores with a model."""
         r = self.roles
         return self.records(spark).where(F.col("reason").isNull()).select(
             r.id_col, F.lit(self.model_name).alias("model"), "tau")
