@@ -46,7 +46,7 @@ def forest_classifier(label: str, features: str = "features", num_trees: int = 4
 def logistic(label: str, features: str = "features") -> LogisticRegression:
     """Unpenalized maximum-likelihood logistic regression with an intercept."""
     return LogisticRegression(labelCol=label, featuresCol=features, regParam=0.0,
-                              elasticNetParam=0.0, maxIter=1000, tol=1e-12, standardization=True)
+                              elasticNetParam=0.0, maxIter=1000, tol=1e-9, standardization=True)
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
