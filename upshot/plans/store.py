@@ -9,6 +9,7 @@ same output and no duplicates.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,13 @@ def is_done(spark: SparkSession, out: str) -> bool:
 
 def mark_done(spark: SparkSession, out: str) -> None:
     spark.createDataFrame([("done",)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/_DONE")
+
+
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def job_lock(out: str) -> threading.Lock:
+    """A lock per output folder, so concurrent callers in one process run a job once."""
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(out, threading.Lock())

@@ -35,8 +35,9 @@ def _cleaned(spark: SparkSession, data_dir: str) -> tuple[str, Roles, list[str]]
     roles = _roles(spark, data_dir)
     trials = tables.load_trials(spark, data_dir, roles)
     out = store.job_dir(spark, "clean", data_dir, "trials", "feature_roles")
-    if not store.is_done(spark, out):
-        clean_plan.clean_job(spark, trials, roles, out)
+    with store.job_lock(out):
+        if not store.is_done(spark, out):
+            clean_plan.clean_job(spark, trials, roles, out)
     return out, roles, trials.columns
 
 
@@ -439,8 +440,9 @@ def _prepared(spark: SparkSession, data_dir: str) -> tuple[str, Roles]:
     from upshot.plans import prepare, store
     roles = _roles(spark, data_dir)
     out = store.job_dir(spark, "prepare", data_dir, "trials", "feature_roles")
-    if not store.is_done(spark, out):
-        prepare.prepare_experiment(spark, tables.load_trials(spark, data_dir, roles), roles, out)
+    with store.job_lock(out):
+        if not store.is_done(spark, out):
+            prepare.prepare_experiment(spark, tables.load_trials(spark, data_dir, roles), roles, out)
     return out, roles
 
 
@@ -448,8 +450,9 @@ def _trained(spark: SparkSession, data_dir: str) -> tuple[str, str, Roles]:
     from upshot.plans import modeling, store
     prepared, roles = _prepared(spark, data_dir)
     out = store.job_dir(spark, "train", data_dir, "trials", "feature_roles")
-    if not store.is_done(spark, out):
-        modeling.train_uplift_models(spark, prepared, out, roles)
+    with store.job_lock(out):
+        if not store.is_done(spark, out):
+            modeling.train_uplift_models(spark, prepared, out, roles)
     return prepared, out, roles
 
 
