@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from upshot.functions.expressions import rate_diff, ratio
 from upshot.operators.ranking import running_totals
