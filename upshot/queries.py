@@ -7,6 +7,8 @@ outputs put them under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from upshot.operators.features import shift_log_transform as _shift_log
 from upshot.sources import tables
 from upshot.sources.schemas import Roles
 
+LOG = logging.getLogger("upshot")
+
 PUBLISHED_BUDGET = 10_000.0
 PUBLISHED_COST = 0.18
 PUBLISHED_VALUE = 1.0
@@ -208,8 +212,16 @@ def quartile_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- outside scores -------------------------------------------------------------------
 
 def align_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean units joined to their current valid outside score, one row per unit and model."""
-    return _aligned(spark, data_dir)
+    """Clean units joined to their current valid outside score, one row per unit and model.
+
+    Logs, per model, the score rows left out: superseded, null, NaN and of unknown units.
+    """
+    units, roles = _clean(spark, data_dir)
+    raw = tables.read_table(spark, data_dir, "unit_scores")
+    for r in scores.score_quality_report(units, raw, roles).collect():
+        LOG.info("scores of %s: %d rows, %d superseded, %d null, %d NaN, %d unknown units, %d usable",
+                 r["model"], r["n_rows"], r["n_superseded"], r["n_null"], r["n_nan"], r["n_unknown"], r["n_usable"])
+    return scores.align_units(units, raw, roles)
 
 
 def score_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
