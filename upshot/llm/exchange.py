@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PACKETS = "owner bigint, chunk bigint, payload binary"
 PACKET_TYPE = pa.schema([("owner", pa.int64()), ("chunk", pa.int64()), ("payload", pa.binary())])
@@ -97,7 +98,7 @@ def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
             yield key, batch if pa.compute.all(rows).as_py() else batch.filter(rows)
 
 
-def join_answers(texts: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, list[bytes]], pa.Table], schema: str) -> DataFrame:
+def join_answers(texts: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, list[bytes]], pa.Table], schema: StructType | str) -> DataFrame:
     """Run ``finish`` on each group's rows together with the answers it got."""
 
     def run(rows: pa.Table, got: pa.Table) -> pa.Table:

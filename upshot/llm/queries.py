@@ -2,17 +2,53 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from upshot.llm.packing import pack_documents
+from upshot.llm.quality import fit_line_chain, judge_quality
+from upshot.llm.secrets import joined_spans, scan_secrets, span_count
 from upshot.llm.simhash import near_duplicates
 from upshot.llm.substring_dedup import remove_repeats
+from upshot.session import work_path
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by kind and position, from a ledger started by this scan."""
+    found = scan_secrets(_table(spark, data_dir, "documents"), work_path(spark, "secret-ledger", uuid.uuid4().hex))
+    base = F.filter("spans", lambda x: x["kind"].isin("assign", "access", "hex"))
+    counts = [span_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document piece in training sequences of at most 4096 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and the verdict on every document, by a line chain trained on ``labels``."""
+    docs = _table(spark, data_dir, "documents")
+    return judge_quality(docs, fit_line_chain(docs, _table(spark, data_dir, "labels")))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat in runs of 35 or more, and a digest of the rest."""
-    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept_text")
+    return remove_repeats(_table(spark, data_dir, "documents")).drop("kept_text")

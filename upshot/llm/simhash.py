@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -113,3 +113,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", t
     labels = member.join(lowest, "root").select("print", "component_id")
     out = prints.join(labels, "print")
     return out.select(F.col("doc_id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each near-duplicate component, with all its columns: the smallest id's.
+
+    Rows without an id stay as they are.
+    """
+    labels = near_duplicates(docs.where(F.col(id_col).isNotNull()), shingle, id_col, text_col)
+    kept = labels.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
+    first = Window.partitionBy("_kept_id").orderBy("_kept_id")
+    one = docs.join(kept, F.col(id_col) == F.col("_kept_id")).withColumn("_copy", F.row_number().over(first)).where("_copy = 1")
+    return one.select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))

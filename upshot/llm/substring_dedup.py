@@ -15,12 +15,13 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from upshot.llm import exchange
 from upshot.llm.words import covered, find_words, slices, window_fits, window_hashes, word_hashes
@@ -47,17 +48,20 @@ def _short(hashes: np.ndarray, parts: int) -> np.ndarray:
     return exchange.owners(hashes, parts).astype(np.uint64) << np.uint64(40) | hashes & ANCHOR_BITS
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Texts without the words under repeated windows.
 
-    Returns ``id_col``, ``n_words``, ``n_removed``, ``kept_text`` (kept words joined by one
-    space) and ``kept_sha256`` (lowercase hex digest of its UTF-8 bytes), a row for each input
-    row.
+    Returns a row for each input row: ``id_col``, ``n_words``, ``n_removed``, ``kept_text``
+    (the text without the removed words and the white space behind them), ``kept_sha256``
+    (lowercase hex digest of the kept words joined by one space) and the columns of ``keep``
+    as a struct ``kept_columns``.
     """
     spark = docs.sparkSession
     keys = exchange.partition_keys(spark)
     parts, block = len(keys), window // 2 + 1
-    texts = exchange.deal(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), keys, "id")
+    more = F.struct(*keep) if keep else F.lit(None).cast("int")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), more.alias("kept_columns"))
+    texts = exchange.deal(texts, keys, "id")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list[np.ndarray]] = {}
@@ -137,23 +141,30 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
             gone = np.concatenate([[0], np.cumsum(drop)])[words.firsts]
             counts.append(words.counts)
             removed.append(np.diff(gone))
+            gap = np.append(words.starts[1:], len(part.data))
             for i in range(len(part)):
-                found = part.text(i).split()
+                text = part.text(i)
+                found = text.split()
                 if removed[-1][i]:
-                    keep = ~drop[words.firsts[i] : words.firsts[i + 1]]
-                    found = [found[k] for k in np.flatnonzero(keep)]
-                kept.append(b" ".join(found))
-                digests.append(hashlib.sha256(kept[-1]).hexdigest())
-        columns = [rows.column("id"), np.concatenate(counts or [[]]).astype(np.int64), np.concatenate(removed or [[]]).astype(np.int64)]
-        text = pa.array(kept, pa.binary()).cast(pa.string())
-        return pa.table([*columns, text, pa.array(digests, pa.string())], ["id", "n_words", "n_removed", "kept_text", "kept_sha256"])
+                    own = slice(words.firsts[i], words.firsts[i + 1])
+                    found = [found[k] for k in np.flatnonzero(~drop[own])]
+                    text = _without(part.data, part.bounds[i], part.bounds[i + 1], words.starts[own][drop[own]], gap[own][drop[own]])
+                kept.append(text)
+                digests.append(hashlib.sha256(b" ".join(found)).hexdigest())
+        columns = {
+            "id": rows.column("id"), "n_words": np.concatenate(counts or [[]]).astype(np.int64),
+            "n_removed": np.concatenate(removed or [[]]).astype(np.int64), "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
+            "kept_sha256": pa.array(digests, pa.string()), "kept_columns": rows.column("kept_columns"),
+        }
+        return pa.table(columns)
 
     hits = exchange.at_owners(texts.mapInArrow(probe, exchange.PACKETS), keys, anchors)
     full = exchange.join_answers(texts, hits, extend, exchange.PACKETS)
     repeated = exchange.at_owners(full, keys, repeats)
-    id_type = texts.schema["id"].dataType.simpleString()
-    out = exchange.join_answers(texts, repeated, cut, f"id {id_type}, n_words bigint, n_removed bigint, kept_text string, kept_sha256 string")
-    return out.withColumnRenamed("id", id_col)
+    counts = StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string, kept_sha256 string").fields
+    schema = StructType([texts.schema["id"], *counts, texts.schema["kept_columns"]])
+    out = exchange.join_answers(texts, repeated, cut, schema).withColumnRenamed("id", id_col)
+    return out if keep else out.drop("kept_columns")
 
 
 def _member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -161,3 +172,13 @@ def _member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(values), bool)
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _without(data: np.ndarray, begin: int, end: int, starts: np.ndarray, stops: np.ndarray) -> bytes:
+    """Bytes ``begin:end`` of the data without the given ascending spans."""
+    keep = np.ones(end - begin, bool)
+    edge = np.zeros(end - begin + 1, np.int8)
+    np.add.at(edge, starts - begin, 1)
+    np.add.at(edge, np.minimum(stops, end) - begin, -1)
+    keep &= np.cumsum(edge[:-1], dtype=np.int64) == 0
+    return data[begin:end][keep].tobytes()
