@@ -105,3 +105,48 @@ def join_answers(texts: DataFrame, answers: DataFrame, finish: Callable[[pa.Tabl
         return finish(rows, got.column("payload").to_pylist())
 
     return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
+
+
+def pack_both(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Sorted keys and a whole number for each, which need not be sorted."""
+    first = pack(keys)
+    return len(first).to_bytes(8, "little") + first + pack(np.cumsum(values.astype(np.uint64), dtype=np.uint64))
+
+
+def unpack_both(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse of :func:`pack_both`."""
+    size = int.from_bytes(payload[:8], "little")
+    return unpack(payload[8 : 8 + size]), np.diff(unpack(payload[8 + size :]), prepend=np.uint64(0))
+
+
+def ask_table(asked: DataFrame, table: DataFrame) -> DataFrame:
+    """Values of the asked keys from ``table`` (``owner``, ``key``, ``value``), for each group.
+
+    Every asked key must be in the table.
+    """
+
+    def run(packets_in: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(packets_in):
+            return pa.Table.from_batches([], PACKET_TYPE)
+        keys = rows.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, values = keys[order], rows.column("value").to_numpy()[order].astype(np.float32)
+        payloads = []
+        for payload in packets_in.column("payload").to_pylist():
+            found = values[np.searchsorted(keys, unpack(payload))]
+            payloads.append(len(payload).to_bytes(8, "little") + payload + found.tobytes())
+        return pa.table([packets_in.column("owner"), packets_in.column("chunk"), pa.array(payloads, pa.binary())], schema=PACKET_TYPE)
+
+    return asked.groupBy("owner").cogroup(table.groupBy("owner")).applyInArrow(run, PACKETS)
+
+
+def read_values(payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All answered keys in order, with their values."""
+    keys, values = [np.zeros(0, np.uint64)], [np.zeros(0, np.float32)]
+    for payload in payloads:
+        size = 8 + int.from_bytes(payload[:8], "little")
+        keys.append(unpack(payload[8:size]))
+        values.append(np.frombuffer(payload, np.float32, offset=size))
+    every = np.concatenate(keys)
+    order = np.argsort(every)
+    return every[order], np.concatenate(values)[order].astype(float)

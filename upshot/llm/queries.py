@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from upshot.llm.context_model import score_texts
+from upshot.llm.html_text import extract_text, fit_extractor
 from upshot.llm.packing import pack_documents
 from upshot.llm.quality import fit_line_chain, judge_quality
 from upshot.llm.secrets import joined_spans, scan_secrets, span_count
 from upshot.llm.simhash import near_duplicates
 from upshot.llm.substring_dedup import remove_repeats
+from upshot.llm.vector_search import nearest
 from upshot.session import work_path
 
 
@@ -52,3 +55,20 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat in runs of 35 or more, and a digest of the rest."""
     return remove_repeats(_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a word model and a byte context model."""
+    return score_texts(_table(spark, data_dir, "documents"))
+
+
+def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth embedding against all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, data_dir, "pages")
+    return extract_text(pages, fit_extractor(pages))
