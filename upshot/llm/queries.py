@@ -13,6 +13,7 @@ from upshot.llm.html_text import extract_text, fit_extractor
 from upshot.llm.packing import pack_documents
 from upshot.llm.quality import fit_line_chain, judge_quality
 from upshot.llm.secrets import joined_spans, scan_secrets, span_count
+from upshot.llm.sentencepiece_codec import PieceModel, decode_ids, encode_texts
 from upshot.llm.simhash import near_duplicates
 from upshot.llm.substring_dedup import remove_repeats
 from upshot.llm.vector_search import nearest
@@ -72,3 +73,11 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, data_dir, "pages")
     return extract_text(pages, fit_extractor(pages))
+
+
+def sentencepiece_codec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text back."""
+    model = PieceModel.read(tokenizer_file("piece_bpe_32k.model"))
+    encoded = encode_texts(_table(spark, data_dir, "documents"), model)
+    same = decode_ids(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), same.alias("round_trip"), "ids")
