@@ -19,6 +19,8 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -48,30 +50,34 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[int, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.keys, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode and remember new words with ascending ``keys``."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        at, codes = np.searchsorted(self.keys, keys), np.arange(len(keys)) + len(self.keys)
+        self.keys, self.codes = np.insert(self.keys, at, keys), np.insert(self.codes, at, codes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, ends[-1]))
+        self.starts = np.append(self.starts, self.starts[-1] + ends)
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and where each text starts."""
-        if len(self.codes) > MAX_CACHED_WORDS:
+        if len(self.keys) > MAX_CACHED_WORDS:
             self.forget()
         words = find_words(texts)
         codes, distinct = pd.factorize(word_hashes(texts.data, words))
-        first = np.full(len(distinct), len(codes))
-        np.minimum.at(first, codes, np.arange(len(codes)))
-        known = np.array([self.codes.get(key, -1) for key in distinct.tolist()], np.int64)
-        new = np.flatnonzero(known < 0)
-        if len(new):
-            at = first[new]
-            data = texts.data.tobytes()
-            strings = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[at], words.ends[at], strict=True)]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            known[new] = np.arange(len(new)) + len(self.codes)
-            self.codes.update(zip(distinct[new].tolist(), known[new].tolist(), strict=True))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found if x)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        if len(distinct):
+            new = ~np.isin(distinct, self.keys)
+            first = np.zeros(len(distinct), np.int64)
+            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            at = first[new][np.argsort(distinct[new])]
+            if len(at):
+                data = texts.data.tobytes()
+                spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
+                self.learn(np.sort(distinct[new]), [data[a:b].decode("utf-8", "replace") for a, b in spans])
+            known = self.codes[np.searchsorted(self.keys, distinct)]
         word = known[codes] if len(codes) else np.zeros(0, np.int64)
         sizes = self.starts[word + 1] - self.starts[word]
         ends = np.cumsum(sizes) + words.text_of  # each earlier text has one end id more
@@ -83,13 +89,19 @@ class WordTokenizer:
         return out, bounds
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it remembers."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: ``doc_id``, ``piece``, ``start``, ``length``,
     ``ids_crc32`` and, on demand, the token ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             for part in slices(batch.column("text")):
                 ids, bounds = tokenizer.encode(part, end_id)
