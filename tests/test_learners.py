@@ -1,10 +1,10 @@
 """Learners recover a planted effect, follow their algebra, and save and load exactly.
 
-The planted data: effect 0.5 where f0 > 0 and none elsewhere, base rate 0.1, fair
-treatment (seeded). Few boosting rounds keep the tests quick.
+The planted campaign: three in five units treated; visits rise with f1, and the treatment
+adds an effect that grows with f0 from nothing to 0.6. Few boosting rounds keep the tests
+quick.
 """
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,14 +15,14 @@ from upshot.learners.forest import dml_residuals
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    rng = np.random.default_rng(42)
-    n = 2000
-    f0, f1 = rng.normal(size=n), rng.normal(size=n)
-    t = rng.integers(0, 2, size=n)
-    tau = np.where(f0 > 0, 0.5, 0.0)
-    y = (rng.random(n) < 0.1 + t * tau).astype(int)
-    rows = [(i, float(a), float(b), int(c), int(d)) for i, (a, b, c, d) in enumerate(zip(f0, f1, t, y))]
-    return spark.createDataFrame(rows, "unit_id long, f0 double, f1 double, treatment int, visit int").cache()
+    def uniform(name):
+        return F.pmod(F.xxhash64("unit_id", F.lit(name)), F.lit(1_000_000)) / 1_000_000
+
+    units = spark.range(2000).withColumnRenamed("id", "unit_id").select(
+        "unit_id", (4 * uniform("a") - 2).alias("f0"), (10 * uniform("b")).alias("f1"), (uniform("arm") < 0.6).cast("int").alias("treatment"))
+    effect = 0.6 * F.greatest(F.lit(0.0), F.col("f0")) / 2
+    chance = 0.05 + 0.02 * F.col("f1") + F.col("treatment") * effect
+    return units.withColumn("visit", (uniform("visit") < chance).cast("int")).cache()
 
 
 KW = {"features": ["f0", "f1"], "max_iter": 10}

@@ -22,8 +22,9 @@ def test_no_row_at_a_time_python(spark, small_dir, name):
 def test_scan_reads_only_needed_columns_of_the_clean_partition(spark, small_dir):
     plan = _plan(queries.arm_summary(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "source_file" not in scan and "exposed_at" not in scan and "f3" not in scan
-    assert "PartitionFilters: [isnotnull(status" in scan and "clean" in scan
+    columns = scan[scan.index("ReadSchema"):]
+    assert not any(name in columns for name in ("source_file", "exposed_at", "f3"))
+    assert "PartitionFilters: [isnotnull(upshot_status" in scan and "clean" in scan
 
 
 def test_dedupe_limits_rows_before_the_shuffle(spark, small_dir):

@@ -62,19 +62,32 @@ def p1(col: str) -> Column:
 ROWS_PER_TRAINING_PARTITION = 10_000
 
 
+def check_training_rows(df: DataFrame, features: Sequence[str], binary: Sequence[str]) -> None:
+    """Fail, naming the columns, on null features or on labels other than 0 and 1."""
+    bad = {c: F.col(c).isNull() for c in features}
+    bad |= {c: F.col(c).isNull() | ~F.col(c).isin(0, 1) for c in binary}
+    counts = df.agg(*[F.count_if(test).alias(c) for c, test in bad.items()]).first()
+    wrong = [c for c in bad if counts[c]]
+    if wrong:
+        raise ValueError(f"training rows need complete features and labels of 0 or 1; check {', '.join(wrong)}")
+
+
 def training_frame(df: DataFrame, id_col: str, num_partitions: int | None = None) -> DataFrame:
     """Hash-partition by id, sort within partitions, and cache for iterative fits.
 
     Tree learners sample rows per partition, so a fixed layout makes a seeded fit
-    repeatable whatever the layout of the input. Boosting runs several small jobs per
-    round; the partition count follows the data (about 10k rows each, at most the
-    shuffle-partition setting) so that small frames do not pay for idle tasks each round.
+    repeatable whatever the layout of the input. Unless given, the partition count follows
+    the data alone (about 10k rows each), never the cluster's settings; pass a smaller one
+    for very large frames.
     """
-    if not num_partitions:
-        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = df.count()
-        num_partitions = max(1, min(cap, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
-    return df.repartition(num_partitions, id_col).sortWithinPartitions(id_col).persist()
+    if num_partitions:
+        return df.repartition(num_partitions, id_col).sortWithinPartitions(id_col).persist()
+    source = df.persist()
+    parts = max(1, math.ceil(source.count() / ROWS_PER_TRAINING_PARTITION))
+    frame = source.repartition(parts, id_col).sortWithinPartitions(id_col).persist()
+    frame.count()
+    source.unpersist()
+    return frame
 
 
 def parallel(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:

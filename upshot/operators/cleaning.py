@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 from upshot.functions.expressions import invalid_reason, is_binary, is_finite_value
 from upshot.sources.schemas import Roles
 
-REASON = "reason"
-QUARANTINE_COLUMNS = ["unit_id", "test_id", "loaded_at", "source_file", REASON]
+#: Own columns carry a prefix, so that input columns of any other name pass through.
+REASON, STATUS, ROW = "upshot_reason", "upshot_status", "upshot_row"
+QUARANTINE_COLUMNS = ["unit_id", "test_id", "loaded_at", "source_file"]
 
 
 def current_records(trials: DataFrame, roles: Roles = Roles(),
                     version_col: str = "loaded_at") -> DataFrame:
-    """The latest record of every unit, with ``reason`` naming its first invalid column.
+    """The latest record of every unit, with ``upshot_reason`` naming its first invalid column.
 
     Rows equal in (unit id, loaded_at) are copies, so any one of them represents the unit.
     """
     w = Window.partitionBy(roles.id_col).orderBy(F.col(version_col).desc())
-    latest = (trials.withColumn("_rn", F.row_number().over(w))
-              .where(F.col("_rn") == 1).drop("_rn"))
+    latest = (trials.withColumn(ROW, F.row_number().over(w))
+              .where(F.col(ROW) == 1).drop(ROW))
     return latest.withColumn(REASON, invalid_reason(roles))
 
 
@@ -42,7 +43,7 @@ def clean_trials(trials: DataFrame, roles: Roles = Roles()) -> DataFrame:
 def quarantined_trials(trials: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """One row per unit whose current record is invalid, with the first failing column."""
     cur = current_records(trials, roles).where(F.col(REASON).isNotNull())
-    return cur.select(*QUARANTINE_COLUMNS)
+    return cur.select(*QUARANTINE_COLUMNS, F.col(REASON).alias("reason"))
 
 
 def validate_experiment(trials: DataFrame, roles: Roles = Roles()) -> DataFrame:

@@ -283,7 +283,8 @@ def feature_correlation(units: DataFrame, roles: Roles = Roles(), threshold: flo
     """
     features = list(features or roles.features)
     complete = units.where(F.expr(" AND ".join(f"`{f}` IS NOT NULL" for f in features)) if features else "true")
-    means = complete.agg(*[F.avg(f).alias(f) for f in features]).first()
+    means = complete.agg(*[F.avg(f).alias(f) for f in features],
+                         *[(F.min(f) < F.max(f)).alias(f"{f}__varies") for f in features]).first()
     centered = {f: F.col(f) - F.lit(means[f] if means[f] is not None else 0.0) for f in features}
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
     sums = complete.agg(*[F.sum(centered[f] * centered[f]).alias(f"{f}__ss") for f in features],
@@ -291,7 +292,7 @@ def feature_correlation(units: DataFrame, roles: Roles = Roles(), threshold: flo
     rows = []
     for a, b in pairs:
         den = F.sqrt(F.col(f"{a}__ss") * F.col(f"{b}__ss"))
-        r = F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"{a}__{b}__sp") / den)))
+        r = F.when((den > 0) & F.lit(bool(means[f"{a}__varies"] and means[f"{b}__varies"])), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"{a}__{b}__sp") / den)))
         rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
     out = sums.select(F.inline(F.array(*rows)))
     return out.withColumn("strong", F.abs(F.col("r")) >= F.lit(threshold))
@@ -433,3 +434,26 @@ def late_arrivals(trials: DataFrame, tests: DataFrame, late_days: float = 3.0) -
     late = F.coalesce(F.col("n_late"), F.lit(0)).cast("bigint")
     return out.select("test_id", n.alias("n_records"), late.alias("n_late"), ratio(late, n).alias("late_share"),
                       "mean_delay_days", "max_delay_days")
+
+
+def test_significance(units: DataFrame, tests: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Per test and outcome: the effect with its standard error and 95% interval.
+
+    ``share_z`` measures how far the treated share lies from the planned one, in standard
+    errors. One aggregation by test; empty arms leave the effect null.
+    """
+    treated = F.col(roles.treatment) == 1
+    outcomes = {"visit": roles.outcome, "conversion": roles.secondary_outcome}
+    means = [F.avg(F.when(arm, F.col(c))).alias(f"{name}_{i}") for name, c in outcomes.items() for i, arm in ((1, treated), (0, ~treated))]
+    arms = units.groupBy("test_id").agg(F.count_if(treated).alias("n1"), F.count_if(~treated).alias("n0"), *means)
+    rows = F.inline(F.array(*[F.struct(F.lit(name).alias("outcome"), F.col(f"{name}_1").alias("p1"), F.col(f"{name}_0").alias("p0")) for name in outcomes]))
+    n1, n0 = (F.coalesce(F.col(x), F.lit(0)).cast("bigint") for x in ("n1", "n0"))
+    both = tests.select("test_id", "planned_treated_share").join(arms, "test_id", "left").withColumns({"n1": n1, "n0": n0})
+    out = both.select("test_id", "n1", "n0", "planned_treated_share", rows)
+    p1, p0, p, n = F.col("p1"), F.col("p0"), F.col("planned_treated_share"), F.col("n1") + F.col("n0")
+    error = F.sqrt(F.try_divide(p1 * (1 - p1), F.col("n1")) + F.try_divide(p0 * (1 - p0), F.col("n0")))
+    out = out.withColumns({"ate": p1 - p0, "std_error": error})
+    low, high = (F.col("ate") + sign * 1.96 * F.col("std_error") for sign in (-1, 1))
+    share = F.when((n > 0) & (p > 0) & (p < 1), (F.col("n1") / n - p) / F.sqrt(p * (1 - p) / n))
+    return out.select("test_id", "outcome", F.col("n1").alias("n_treated"), F.col("n0").alias("n_control"), "ate", "std_error",
+                      low.alias("ci_low"), high.alias("ci_high"), ((low > 0) | (high < 0)).alias("significant"), share.alias("share_z"))

@@ -6,25 +6,19 @@ task holds a third of the table. Instead rows are range-partitioned on the full
 sorted within partitions and tagged with their partition and position. That staged
 frame is checkpointed, because range bounds are sampled and every later branch must see
 the same partitions. Per (group, partition) counts, a table of groups x partitions rows,
-become offsets that are broadcast back.
+become offsets that are joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from upshot.session import materialize
 
-# Offsets tables above this many rows are joined without a broadcast.
-MAX_BROADCAST_OFFSETS = 2_000_000
-
-
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -44,30 +38,9 @@ def _stage(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
 def _offsets(stats: DataFrame, group_cols: list[str], sums: dict[str, str]) -> DataFrame:
     """Per (group, partition): the totals of all earlier partitions of the group.
 
-    ``stats`` has one row per group and partition, so it is at most groups x partitions
-    rows. Up to ``MAX_BROADCAST_OFFSETS`` rows it is collected, accumulated on the driver
-    and returned as a small frame to broadcast; beyond that a window over ``stats``
-    computes the same offsets without leaving the cluster.
+    ``stats`` has one row per group and partition. Without group columns it has a row per
+    partition, the only case in which one task sees all of it.
     """
-    rows = stats.limit(MAX_BROADCAST_OFFSETS + 1).collect()
-    if len(rows) <= MAX_BROADCAST_OFFSETS:
-        rows.sort(key=lambda r: (tuple((r[g] is None, r[g]) for g in group_cols), r["_part"]))
-        running: dict = {}
-        out = []
-        zero = {k: 0.0 if isinstance(stats.schema[src].dataType, T.DoubleType) else 0 for k, src in sums.items()}
-        for r in rows:
-            key = tuple(r[g] for g in group_cols)
-            acc = running.setdefault(key, {k: zero[k] for k in sums})
-            out.append(tuple(r[g] for g in group_cols) + (r["_part"],)
-                       + tuple(r[c] for c in stats.columns if c not in group_cols and c != "_part"
-                               and c not in sums.values())
-                       + tuple(acc[k] for k in sums))
-            for k, src in sums.items():
-                acc[k] = acc[k] + (r[src] or 0)
-        keep = [c for c in stats.columns if c not in group_cols and c != "_part" and c not in sums.values()]
-        fields = [stats.schema[g] for g in group_cols] + [stats.schema["_part"]] + [stats.schema[c] for c in keep]
-        fields += [T.StructField(k, stats.schema[src].dataType) for k, src in sums.items()]
-        return F.broadcast(stats.sparkSession.createDataFrame(out, T.StructType(fields)))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     keep = [c for c in stats.columns if c not in sums.values()]
     return stats.select(*keep, *[F.coalesce(F.sum(src).over(before), F.lit(0)).cast(stats.schema[src].dataType)
@@ -97,108 +70,66 @@ def running_totals(df: DataFrame, order: Sequence[Column], value_cols: Sequence[
                    num_partitions: int | None = None) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` within groups, in ``order``.
 
-    Partition totals become offsets as in :func:`ordered_rank`; the sums inside each
-    partition are a vectorized cumulative sum over Arrow batches (no shuffle).
+    Each partition of the staged order adds up its own rows, batch by batch; the totals of
+    earlier partitions become offsets as in :func:`ordered_rank`. The offsets are joined
+    after the rows were summed, so the join may reorder them.
     """
     group_cols = list(group_cols)
     value_cols = list(value_cols)
     staged = _stage(df, group_cols, order, num_partitions)
-    stats = staged.groupBy(*group_cols, "_part").agg(
-        *[F.sum(c).cast("double").alias(f"_s_{c}") for c in value_cols])
-    offsets = _offsets(stats, group_cols, {f"_o_{c}": f"_s_{c}" for c in value_cols})
-    joined = staged.join(offsets, group_cols + ["_part"])
-    # the broadcast join streams the staged side, so partition order is kept
-    out_fields = [f for f in joined.schema.fields
-                  if f.name not in {f"_o_{c}" for c in value_cols}]
-    out_schema = T.StructType(out_fields + [T.StructField(f"{c}{suffix}", T.DoubleType())
-                                            for c in value_cols])
-    out_names = [f.name for f in out_fields]
+    sums = [f"{c}{suffix}" for c in value_cols]
+    schema = T.StructType(staged.schema.fields + [T.StructField(c, T.DoubleType()) for c in sums])
 
     def cumulate(batches):
-        carry: dict = {}
+        last, carry = None, 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
-            pdf = pdf.sort_values("_pos", kind="stable")
-            keys = [tuple(x) for x in pdf[group_cols + ["_part"]].itertuples(index=False)] \
-                if group_cols else [(p,) for p in pdf["_part"]]
-            key_arr = pd.Series(keys, index=pdf.index)
-            result = {}
-            for c in value_cols:
-                vals = pdf[c].astype("float64").fillna(0.0).to_numpy()
-                local = pd.Series(vals, index=pdf.index).groupby(key_arr, sort=False).cumsum()
-                start = np.array([carry.get((k, c), 0.0) for k in keys])
-                result[c] = local.to_numpy() + start + pdf[f"_o_{c}"].to_numpy()
-                last = pd.Series(local.to_numpy() + start, index=pdf.index).groupby(
-                    key_arr, sort=False).last()
-                for k, v in last.items():
-                    carry[(k, c)] = v
-            out = pdf[out_names].copy()
-            for c in value_cols:
-                out[f"{c}{suffix}"] = result[c]
-            yield out
-
-    res = joined.mapInPandas(cumulate, out_schema)
-    return res.drop("_part", "_pos")
+            keys = pdf[[*group_cols, "_part"]]
+            group = (keys != keys.shift()).any(axis=1).cumsum()
+            totals = pdf[value_cols].astype("float64").fillna(0.0).groupby(group).cumsum()
+            if last is not None and (keys.iloc[0] == last).all():
+                totals[group == 1] += carry
+            last, carry = keys.iloc[-1], totals.iloc[-1]
+            yield pdf.assign(**{out: totals[c] for out, c in zip(sums, value_cols)})
+
+    summed = staged.mapInPandas(cumulate, schema)
+    stats = staged.groupBy(*group_cols, "_part").agg(
+        *[F.sum(c).cast("double").alias(f"_s_{c}") for c in value_cols])
+    offsets = _offsets(stats, group_cols, {f"_o_{c}": f"_s_{c}" for c in value_cols})
+    joined = summed.join(offsets, group_cols + ["_part"])
+    totals = {out: F.col(out) + F.col(f"_o_{c}") for out, c in zip(sums, value_cols)}
+    return joined.withColumns(totals).drop("_part", "_pos", *[f"_o_{c}" for c in value_cols])
+
+
+# Fractions of a group's rows below the candidate thresholds that one sketch gives.
+CANDIDATE_FRACTIONS = [0.25, 0.5, 0.7, 0.8, 0.9, 0.95, 0.98, 0.99, 0.995, 0.998, 0.999]
 
 
 def top_candidates(df: DataFrame, score_col: str, k: int | str, group_cols: Sequence[str] = (),
-                   accuracy: int = 10000, max_groups: int = 100_000) -> DataFrame:
+                   accuracy: int = 10000) -> DataFrame:
     """Rows that may be among the top ``k`` of their group by ``score_col`` descending.
 
-    A superset of the exact top k, found without sorting the table. Per group an
-    approximate quantile gives a score threshold below the k-th score (its rank error is
-    at most n / accuracy; twice that margin is added), and one counting pass checks that
-    the threshold keeps at least k non-null scores. Groups that fail the check, or whose
-    k nearly reaches their size, keep all their rows. Ties at the threshold are kept, so
-    an exact rank over the candidates equals the rank over all rows. ``k`` is an int or
-    a column constant within each group. Only per-group sizes reach the driver, and only
-    when there are at most ``max_groups`` groups; otherwise every row is kept.
+    A superset of the exact top k, found without sorting the table. One sketch per group
+    gives scores at fixed fractions of its rows; the highest of them that should leave k
+    rows above it becomes the group's threshold, and a counting pass drops thresholds that
+    leave fewer. Groups without a threshold keep all their rows. Ties at the threshold are
+    kept, so an exact rank over the candidates equals the rank over all rows. ``k`` is an
+    int or a column constant within each group.
     """
     s = F.col(score_col)
-    if group_cols:
-        g = list(group_cols)
-        base = df
-    else:
-        g = ["_all"]
-        base = df.withColumn("_all", F.lit(0))
-    kexpr = F.lit(k) if isinstance(k, int) else F.col(k)
-    sizes = base.groupBy(*g).agg(F.count(s).alias("_n"), F.max(kexpr).alias("_k"))
-    sizes = sizes.limit(max_groups + 1).collect()
-    if len(sizes) > max_groups:
-        return df
-    plans = []
-    for row in sizes:
-        n, kk = row["_n"], row["_k"]
-        if n == 0 or kk is None:
-            continue
-        frac = 1.0 - (kk + 2.0 * n / accuracy + 1.0) / n
-        if frac > 0:
-            plans.append(([row[c] for c in g], frac, kk))
-    if not plans:
-        return df
-    fracs = sorted({p[1] for p in plans})
-    index = {f: i for i, f in enumerate(fracs)}
-    spark = df.sparkSession
-    key_schema = base.select(*g).schema
-    plan_schema = T.StructType(list(key_schema.fields) + [
-        T.StructField("_idx", T.IntegerType()), T.StructField("_kk", T.LongType())])
-    plan_df = spark.createDataFrame([tuple(v) + (index[f] + 1, int(kk)) for v, f, kk in plans],
-                                    plan_schema)
-    pct = F.array(*[F.lit(f) for f in fracs])
-    quant = (base.join(F.broadcast(plan_df.select(*g)), g)
-             .groupBy(*g).agg(F.percentile_approx(s, pct, accuracy).alias("_q")))
-    thr = quant.join(F.broadcast(plan_df), g).select(
-        *g, F.element_at("_q", F.col("_idx")).alias("_t"), "_kk")
-    checked = (base.join(F.broadcast(thr), g)
-               .groupBy(*g).agg(F.count_if(s >= F.col("_t")).alias("_above"),
-                                F.first("_t").alias("_t"), F.first("_kk").alias("_kk")))
-    good = [tuple(r[c] for c in g) + (r["_t"],) for r in checked.collect()
-            if r["_t"] is not None and r["_above"] >= r["_kk"]]
-    if not good:
-        return df
-    thr_schema = T.StructType(list(key_schema.fields) + [T.StructField("_t", T.DoubleType())])
-    thr_df = spark.createDataFrame(good, thr_schema)
-    out = base.join(F.broadcast(thr_df), g, "left").where(F.col("_t").isNull() | (s >= F.col("_t")))
-    out = out.drop("_t")
-    return out if group_cols else out.drop("_all")
+    g = list(group_cols)
+    limits = df.groupBy(*g).agg(
+        F.count(s).alias("_n"), F.max(F.lit(k) if isinstance(k, int) else F.col(k)).cast("bigint").alias("_k"),
+        F.percentile_approx(s, CANDIDATE_FRACTIONS, accuracy).alias("_q"))
+    share = F.lit(1.0) - (F.col("_k") + 1) / F.col("_n") - 2.0 / accuracy
+    reached = F.size(F.filter(F.lit(CANDIDATE_FRACTIONS), lambda f: f <= share))
+    limits = limits.where(F.col("_n") > 0).select(*g, "_k", F.get("_q", reached - 1).alias("_t"))
+
+    def beside(right: DataFrame, how: str) -> DataFrame:
+        return df.join(right, g, how) if g else df.join(F.broadcast(right), how=how, on=F.lit(True))
+
+    above = beside(limits, "inner").groupBy(*g).agg(
+        F.count_if(s >= F.col("_t")).alias("_above"), F.max("_k").alias("_k"), F.max("_t").alias("_t"))
+    sound = above.where("_above >= _k").select(*g, "_t")
+    return beside(sound, "left").where(F.col("_t").isNull() | (s >= F.col("_t"))).select(*df.columns)

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +26,6 @@ from pyspark.sql import types as T
 from upshot.operators.ranking import ordered_rank, running_totals
 
 
-# Tied blocks up to this many rows are resolved on the driver; larger ones are ranked by Spark.
-MAX_LOCAL_BLOCK = 100_000
-
-
 def rows_at_ranks(long: DataFrame, group_cols: Sequence[str], ranks_for: Callable[[int], list[tuple[int, float]]],
                   value_col: str = "value", id_col: str = "unit_id", accuracy: int = 10000,
                   margin: float = 0.002) -> tuple[dict[tuple, int], dict[tuple, tuple[float, int]]]:
@@ -85,25 +80,11 @@ def rows_at_ranks(long: DataFrame, group_cols: Sequence[str], ranks_for: Callabl
     hits = cum.where((reach >= F.col("_t")) & (reach - F.col("_c") < F.col("_t"))).select(
         *keys, "_v", "_c", (F.col("_t") - (reach - F.col("_c"))).cast("long").alias("_k")).collect()
     found: dict[tuple, tuple[float, int]] = {}
-    small = [h for h in hits if h["_c"] <= MAX_LOCAL_BLOCK]
-    large = [h for h in hits if h["_c"] > MAX_LOCAL_BLOCK]
-    hschema = T.StructType(key_fields + [T.StructField("_t", T.LongType()), T.StructField("_v", T.DoubleType()),
-                                         T.StructField("_k", T.LongType())])
-    if small:
-        small_df = spark.createDataFrame(
-            [tuple(h[c] for c in keys) + (float(h["_v"]), int(h["_k"])) for h in small], hschema)
-        blocks = long.join(F.broadcast(small_df), g).where(v == F.col("_v")).select(*keys, id_col).toPandas()
-        grouped = {k if isinstance(k, tuple) else (k,): grp[id_col].to_numpy()
-                   for k, grp in blocks.groupby(keys, sort=False)}
-        for h in small:
-            key = tuple(h[c] for c in keys)
-            ids = grouped[key]
-            k = int(h["_k"]) - 1
-            found[key] = (h["_v"], int(np.partition(ids, k)[k]))
-    if large:
-        large_df = spark.createDataFrame(
-            [tuple(h[c] for c in keys) + (float(h["_v"]), int(h["_k"])) for h in large], hschema)
-        block = long.join(F.broadcast(large_df), g).where(v == F.col("_v"))
+    if hits:
+        hschema = T.StructType(key_fields + [T.StructField("_t", T.LongType()), T.StructField("_v", T.DoubleType()),
+                                             T.StructField("_k", T.LongType())])
+        wanted = spark.createDataFrame([tuple(h[c] for c in keys) + (float(h["_v"]), int(h["_k"])) for h in hits], hschema)
+        block = long.join(F.broadcast(wanted), g).where(v == F.col("_v"))
         ranked = ordered_rank(block.select(*keys, "_v", "_k", id_col), [F.col(id_col).asc()], keys, "_r")
         for row in ranked.where(F.col("_r") == F.col("_k")).select(*keys, "_v", id_col).collect():
             found[tuple(row[c] for c in keys)] = (row["_v"], row[id_col])

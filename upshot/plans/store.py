@@ -35,6 +35,11 @@ def job_dir(spark: SparkSession, job: str, data_dir: str, *tables: str) -> str:
     return work_path(spark, job, digest)
 
 
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of a stream over ``source``: the same whatever files have landed there since."""
+    return work_path(spark, job, hashlib.sha1(source.encode()).hexdigest()[:16])
+
+
 def is_done(spark: SparkSession, out: str) -> bool:
     return path_exists(spark, f"{out}/_DONE")
 

@@ -7,6 +7,8 @@ outputs put them under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import math
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +55,16 @@ def _clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
 
 
 def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean units with their current outside scores, joined and written once per input."""
+    from upshot.plans import store
     units, roles = _clean(spark, data_dir)
-    return scores.align_units(units, tables.read_table(spark, data_dir, "unit_scores"), roles)
+    out = store.job_dir(spark, "aligned", data_dir, "trials", "unit_scores", "feature_roles")
+    with store.job_lock(out):
+        if not store.is_done(spark, out):
+            aligned = scores.align_units(units, tables.read_table(spark, data_dir, "unit_scores"), roles)
+            aligned.write.mode("overwrite").parquet(f"{out}/units")
+            store.mark_done(spark, out)
+    return spark.read.parquet(f"{out}/units")
 
 
 def _effect_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +393,11 @@ def propensity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     x = assemble(units, roles.features).withColumn("_t", F.col(roles.treatment).cast("double"))
     frame = training_frame(x.select(roles.id_col, "features", "_t"), roles.id_col)
     model = logistic("_t").fit(frame)
+    wrong = model.transform(frame).where(F.col("prediction") != F.col("_t"))
+    separable = wrong.isEmpty()
     frame.unpersist()
+    if separable:
+        raise ValueError("the features separate the arms completely, so no finite propensity model exists")
     return model.transform(x).select(roles.id_col, p1("probability").alias("propensity"))
 
 
@@ -574,9 +588,11 @@ def _record_stream(spark: SparkSession, data_dir: str, job: str, **kwargs):
     from upshot.plans import store
     from upshot.streaming.records import RecordStream
     roles = _roles(spark, data_dir)
-    out = store.job_dir(spark, job, data_dir, "trials", "feature_roles")
+    source = tables.table_path(data_dir, "trials")
+    out = store.stream_dir(spark, job, source)
     stream = RecordStream(out, roles, **kwargs)
-    stream.run(spark, data_dir, glob="trials.parquet")
+    with store.job_lock(out):
+        stream.run(spark, source, glob=None)
     return stream, roles
 
 
@@ -604,6 +620,34 @@ def stream_score_trials(spark: SparkSession, data_dir: str, model: str = "x_lear
     return stream.scores(spark)
 
 
+# --- readouts and new units -----------------------------------------------------------
+
+def test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test and outcome: effect with its 95% interval, and drift of the treated share."""
+    units, roles = _clean(spark, data_dir)
+    return diagnostics.test_significance(units, tables.read_table(spark, data_dir, "tests"), roles)
+
+
+def transform_new_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest fifth of the clean units, transformed as learned and saved on the earlier ones."""
+    from upshot.operators.features import ShiftLogModel, ShiftLogTransformer
+    from upshot.operators.ranking import ordered_rank
+    from upshot.plans import store
+    units, roles = _clean(spark, data_dir)
+    ranked = ordered_rank(units.select(roles.id_col, "exposed_at", *roles.features),
+                          [F.col("exposed_at").desc(), F.col(roles.id_col).desc()])
+    count = ranked.count()
+    newest = math.ceil(0.2 * count)
+    if newest == count:
+        raise ValueError("no earlier units to learn the transform from")
+    saved = f"{store.job_dir(spark, 'new_units', data_dir)}/transform"
+    ShiftLogTransformer(skewedCols=list(roles.skewed)).fit(ranked.where(F.col("rank") > newest)).write().overwrite().save(saved)
+    model = ShiftLogModel.load(saved)
+    clipped = sum((F.when(F.col(f) < low, 1).otherwise(0) for f, low in model.minimums.items()), F.lit(0))
+    new = ranked.where(F.col("rank") <= newest).withColumn("n_clipped", clipped.cast("int"))
+    return model.transform(new).select(roles.id_col, *roles.features, "n_clipped")
+
+
 # --- delivery and balance monitors ----------------------------------------------------
 
 def balance_smd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ scores the units whose current record changed; unchanged units keep their score.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +36,15 @@ def bucket_of(id_col: str, n_buckets: int):
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_buckets)).cast("int")
 
 
-def check_source(spark: SparkSession, source_dir: str, glob: str, roles: Roles) -> None:
+def check_source(spark: SparkSession, source_dir: str, glob: str | None, roles: Roles) -> None:
     """Fail naming the role columns absent from the files already in the source folder."""
+    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
     try:
-        stored = spark.read.option("pathGlobFilter", glob).parquet(source_dir).columns
-    except Exception:
-        return
+        stored = reader.parquet(source_dir).columns
+    except AnalysisException as error:
+        if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):  # no file yet
+            return
+        raise
     missing = [c for c in roles.all_columns if c not in stored]
     if missing:
         raise MissingColumnsError("trials", missing)
@@ -124,12 +128,14 @@ class RecordStream:
         (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.records_path))
 
-    def start(self, spark: SparkSession, source_dir: str, glob: str = "*.parquet",
+    def start(self, spark: SparkSession, source_dir: str, glob: str | None = "*.parquet",
               max_files_per_trigger: int | None = None, available_now: bool = True,
               processing_time: str | None = None):
         """Start the stream over parquet files landing in ``source_dir``."""
         check_source(spark, source_dir, glob, self.roles)
-        reader = spark.readStream.schema(TRIALS_SCHEMA).option("pathGlobFilter", glob)
+        reader = spark.readStream.schema(TRIALS_SCHEMA)
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(source_dir)
@@ -139,7 +145,7 @@ class RecordStream:
             else writer.trigger(processingTime=processing_time or "10 seconds")
         return writer.start()
 
-    def run(self, spark: SparkSession, source_dir: str, glob: str = "*.parquet",
+    def run(self, spark: SparkSession, source_dir: str, glob: str | None = "*.parquet",
             max_files_per_trigger: int | None = None) -> None:
         """Process everything available in the source folder, then stop."""
         q = self.start(spark, source_dir, glob, max_files_per_trigger, True)
