@@ -28,18 +28,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from upshot.llm.words import Texts, find_words, slices, word_hashes
+from upshot.llm.words import Texts, Words, find_words, slices, word_hashes
 from upshot.session import materialize
 
 MAX_CACHED_WORDS = 1 << 21
 RANK_BITS = 44
+#: New units that are encoded as one text, which costs less than a call for each.
+JOINED_UNITS = 256
+IS_MARK, IS_PLAIN = np.zeros(256, bool), np.zeros(256, bool)
+IS_MARK[list(b".,;:!?")] = True
+IS_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
 class WordTokenizer:
     """Token ids of whole texts for tokenizers that never merge over white space.
 
-    Each distinct word is encoded once and remembered by its 64-bit hash; texts are put
-    together from the remembered ids.
+    Each distinct unit, a word or a part of one, is encoded once and remembered by its 64-bit
+    hash; texts are put together from the remembered ids. Words are cut between letters or
+    digits and sentence marks if the tokenizer always splits there, so that a word met before
+    a comma is not new.
     """
 
     def __init__(self, path: str):
@@ -47,29 +54,52 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        splitter = self.tokenizer.pre_tokenizer
+        self.splits_marks = splitter is not None and len(splitter.pre_tokenize_str("a.b,c;d:e!f?1.2")) == 15
         self.forget()
 
     def forget(self) -> None:
         self.keys, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def learn(self, keys: np.ndarray, words: list[str]) -> None:
-        """Encode and remember new words with ascending ``keys``."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+    def units(self, texts: Texts) -> Words:
+        words = find_words(texts)
+        if not self.splits_marks:
+            return words
+        mark, plain = IS_MARK[texts.data], IS_PLAIN[texts.data]
+        cuts = np.flatnonzero(mark[1:] & plain[:-1] | plain[1:] & mark[:-1]) + 1
+        cuts = cuts[~np.isin(cuts, texts.bounds)]
+        starts, ends = (np.sort(np.concatenate([x, cuts]), kind="stable") for x in (words.starts, words.ends))
+        return Words(starts, ends, np.searchsorted(starts, texts.bounds))
+
+    def learn(self, keys: np.ndarray, units: list[str]) -> None:
+        """Encode and remember new units with ascending ``keys``, many in one text."""
+        found, sizes = [self.ids], []
+        for at in range(0, len(units), JOINED_UNITS):
+            part = units[at : at + JOINED_UNITS]
+            begins = np.cumsum([0, *(len(unit) + 1 for unit in part)])
+            encoding = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            places = np.fromiter((start for start, _ in encoding.offsets), np.int64)
+            found.append(np.array(encoding.ids, np.uint32))
+            sizes.append(np.diff(np.searchsorted(places, begins)))
         at, codes = np.searchsorted(self.keys, keys), np.arange(len(keys)) + len(self.keys)
         self.keys, self.codes = np.insert(self.keys, at, keys), np.insert(self.codes, at, codes)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, ends[-1]))
-        self.starts = np.append(self.starts, self.starts[-1] + ends)
+        self.ids = np.concatenate(found)
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes)))
+
+    def is_new(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.ones(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and where each text starts."""
         if len(self.keys) > MAX_CACHED_WORDS:
             self.forget()
-        words = find_words(texts)
+        words = self.units(texts)
         codes, distinct = pd.factorize(word_hashes(texts.data, words))
         if len(distinct):
-            new = ~np.isin(distinct, self.keys)
+            new = self.is_new(distinct)
             first = np.zeros(len(distinct), np.int64)
             first[codes[::-1]] = np.arange(len(codes))[::-1]
             at = first[new][np.argsort(distinct[new])]
@@ -77,7 +107,7 @@ class WordTokenizer:
                 data = texts.data.tobytes()
                 spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
                 self.learn(np.sort(distinct[new]), [data[a:b].decode("utf-8", "replace") for a, b in spans])
-            known = self.codes[np.searchsorted(self.keys, distinct)]
+        known = self.codes[np.searchsorted(self.keys, distinct)]
         word = known[codes] if len(codes) else np.zeros(0, np.int64)
         sizes = self.starts[word + 1] - self.starts[word]
         ends = np.cumsum(sizes) + words.text_of  # each earlier text has one end id more
