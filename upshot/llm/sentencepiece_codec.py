@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding as joins with the piece table.
 
-Texts are cut into units that no piece reaches across: a word with the spaces before it, or a
-single other white-space character. Each distinct unit is encoded once. Its lattice comes
+Texts are cut into units that no piece reaches across: wherever two neighbouring characters
+stand side by side in no piece, as before a space or between a word and a comma. Each distinct
+unit is encoded once. Its lattice comes
 from an equi-join of its substrings, no longer than the longest piece, with the piece table;
 the edges are grouped by unit, and a fold over them finds the segmentation. For unigram models
 that is the Viterbi path of the highest total score. Models of the BPE kind define their ids
@@ -56,26 +57,34 @@ class PieceModel:
         return PieceModel(path, model.trainer_spec.model_type == BPE, plain, {int(x.piece[3:5], 16): i for i, x in every if x.type == BYTE})
 
 
-def find_units(texts: Texts) -> tuple[np.ndarray, Words]:
+def joined_bytes(model: PieceModel) -> np.ndarray:
+    """Whether some piece, or a character, holds byte i directly before byte j, at ``[i, j]``."""
+    joined = np.zeros((256, 256), bool)
+    joined[:, 0x80:0xC0] = True  # later bytes of a character
+    for _, piece, _ in model.pieces:
+        raw = np.frombuffer(piece.replace(SPACE_MARK, " ").encode(), np.uint8)
+        joined[raw[:-1], raw[1:]] = True
+    return joined
+
+
+def find_units(texts: Texts, joined: np.ndarray) -> tuple[np.ndarray, Words]:
     """Units of all texts, each read with one more space in front, and the bytes they lie in."""
     filled = np.diff(texts.bounds) > 0
     data = np.insert(texts.data, texts.bounds[:-1][filled], 0x20)
     bounds = texts.bounds + np.concatenate([[0], np.cumsum(filled)])
-    space, other = data == 0x20, (data >= 0x09) & (data <= 0x0D)
-    begins = other | space
-    begins[1:] &= other[1:] | ~space[:-1]
-    begins[1:] |= other[:-1]
+    begins = np.ones(len(data), bool)
+    begins[1:] = ~joined[data[:-1], data[1:]]
     begins[bounds[:-1][filled]] = True
     starts = np.flatnonzero(begins)
     return data, Words(starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, bounds))
 
 
-def _distinct_units(texts: DataFrame, keys: list[int]) -> DataFrame:
+def _distinct_units(texts: DataFrame, keys: list[int], joined: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in batches:
             for part in slices(batch.column("text")):
-                data, units = find_units(part)
+                data, units = find_units(part, joined)
                 hashes, first = np.unique(word_hashes(data, units), return_index=True)
                 new = ~np.isin(hashes, seen)
                 hashes, first, seen = hashes[new], first[new], np.union1d(seen, hashes)
@@ -172,16 +181,16 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
 
 def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``text_col`` and the piece ``ids`` of every row."""
-    keys = exchange.partition_keys(docs.sparkSession)
+    keys, joined = exchange.partition_keys(docs.sparkSession), joined_bytes(model)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    units = materialize(encode_units(_distinct_units(texts, keys), model))
+    units = materialize(encode_units(_distinct_units(texts, keys, joined), model))
     texts = exchange.deal(texts, keys, "id")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list[np.ndarray]] = {}
         for chunk, batch in exchange.by_chunk(batches):
             for part in slices(batch.column("text")):
-                found.setdefault(chunk, []).append(np.unique(word_hashes(*find_units(part))))
+                found.setdefault(chunk, []).append(np.unique(word_hashes(*find_units(part, joined))))
         for chunk, parts in found.items():
             own = np.unique(np.concatenate(parts))
             yield from exchange.send(chunk, own, keys, lambda x, own=own: exchange.pack(own[x]))
@@ -212,7 +221,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
         begin, order = np.cumsum(sizes) - sizes, np.argsort(every)
         out = []
         for part in slices(rows.column("text")):
-            data, units = find_units(part)
+            data, units = find_units(part, joined)
             codes, distinct = pd.factorize(word_hashes(data, units))
             at = order[np.searchsorted(every[order], distinct)][codes]
             many = sizes[at]
