@@ -16,7 +16,7 @@ def prepared(spark, small_dir):
     import tempfile
     out = tempfile.mkdtemp(prefix="upshot-prepare-")
     roles = tables.read_roles(spark, small_dir)
-    prepare.prepare_experiment(spark, tables.load_trials(spark, small_dir, roles), roles, out)
+    prepare.prepare_experiment(spark, cleaning.clean_trials(tables.load_trials(spark, small_dir, roles), roles), roles, out)
     return out, roles
 
 
@@ -51,6 +51,6 @@ def test_class_weights_file_reads_back(spark, prepared):
 def test_rerun_gives_the_same_output(spark, small_dir, prepared):
     out, roles = prepared
     before = spark_to_pandas(prepare.read_prepared(spark, out, roles))
-    prepare.prepare_experiment(spark, tables.load_trials(spark, small_dir, roles), roles, out)
+    prepare.prepare_experiment(spark, cleaning.clean_trials(tables.load_trials(spark, small_dir, roles), roles), roles, out)
     after = spark_to_pandas(prepare.read_prepared(spark, out, roles))
     assert_same_rows(after, before, rel=0, abs_tol=0)

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upshot.functions.expressions import rate_diff, ratio
-from upshot.operators.ranking import running_totals
-from upshot.operators.selection import rows_at_ranks
+from upshot.operators.selection import Bracket, rows_at_ranks, values_at_ranks
 from upshot.sources.schemas import Roles
 
 GROUPS = ("overall", "treated", "control")
@@ -115,26 +114,6 @@ def long_features(units: DataFrame, features: Sequence[str], keep: Sequence[str]
     return units.select(*keep, stacked)
 
 
-def _value_at_rank(rows: DataFrame, g: list[str]) -> DataFrame:
-    """Values at ranks ``_lo`` and ``_hi`` of each bracket, from rows inside the bracket.
-
-    Ties are collapsed by counting rows per distinct value (map-side), and a distributed
-    running count over the distinct values, offset by ``_below`` (rows under the
-    bracket), finds where each rank falls.
-    """
-    keys = g + ["_q"]
-    per_value = rows.groupBy(*keys, "value").agg(
-        F.count(F.lit(1)).alias("_c"), F.first("_below").alias("_b"),
-        F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
-    cum = running_totals(per_value, [F.col("value").asc()], ["_c"], keys)
-    reach = F.col("_b") + F.col("_c_cum")
-    hits = []
-    for which in ("_lo", "_hi"):
-        hits.append(cum.where((reach >= F.col(which)) & (reach - F.col("_c") < F.col(which)))
-                    .select(*keys, F.lit(which).alias("_which"), "value"))
-    return hits[0].unionByName(hits[1])
-
-
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
@@ -160,52 +139,29 @@ def covariate_balance(units: DataFrame, roles: Roles = Roles(), features: Sequen
                  F.min(c).alias(f"{f}__min"), F.max(c).alias(f"{f}__max"),
                  F.percentile_approx(c, probs, accuracy).alias(f"{f}__q")]
     wide = units.where(F.col(roles.treatment).isNotNull()).groupBy(roles.treatment).agg(*aggs).collect()
-    stats, brackets = [], []
+    stats, brackets, places = [], [], {}
     for row in wide:
         arm = int(row[roles.treatment])
         for f in features:
             n = row[f"{f}__n"]
             stats.append((f, arm, n, row[f"{f}__mean"], row[f"{f}__sd"], row[f"{f}__min"], row[f"{f}__max"]))
-            if not n:
-                continue
-            sketch = dict(zip(probs, row[f"{f}__q"]))
-            for name, p in QUARTILES:
+            sketch = dict(zip(probs, row[f"{f}__q"] or []))
+            for name, p in QUARTILES if n else ():
                 pos = p * (n - 1)
-                lo, hi = math.floor(pos) + 1, math.ceil(pos) + 1
-                brackets.append((f, arm, name, lo, hi, pos - math.floor(pos),
-                                 sketch[max(0.0, p - margin)], sketch[min(1.0, p + margin)]))
-    long = long_features(units, features, [roles.id_col, roles.treatment]) \
-        .where(F.col("value").isNotNull() & F.col(roles.treatment).isNotNull()) \
-        .select("feature", F.col(roles.treatment).cast("int").alias("treatment"), "value")
-    g = ["feature", "treatment"]
-    bschema = "feature string, treatment int, _q string, _lo long, _hi long, _frac double, _vlo double, _vhi double"
-    result: dict = {}
-    if brackets:
-        bdf = spark.createDataFrame(brackets, bschema)
-        tagged = long.join(F.broadcast(bdf), g)
-        inside = (F.col("value") >= F.col("_vlo")) & (F.col("value") <= F.col("_vhi"))
-        counts = tagged.groupBy(*g, "_q").agg(F.count_if(F.col("value") < F.col("_vlo")).alias("_below"),
-                                              F.count_if(inside).alias("_inside")).collect()
-        found = {(r["feature"], r["treatment"], r["_q"]): (r["_below"], r["_inside"]) for r in counts}
-        final = []
-        for f, arm, name, lo, hi, frac, vlo, vhi in brackets:
-            below, count_in = found.get((f, arm, name), (0, 0))
-            if below < lo and below + count_in >= hi:
-                final.append((f, arm, name, lo, hi, frac, vlo, vhi, below))
-            else:
-                final.append((f, arm, name, lo, hi, frac, float("-inf"), float("inf"), 0))
-        fdf = spark.createDataFrame(final, bschema + ", _below long")
-        rows = long.join(F.broadcast(fdf), g).where(inside)
-        for r in _value_at_rank(rows, g).collect():
-            result[(r["feature"], r["treatment"], r["_q"], r["_which"])] = r["value"]
-        fracs = {(f, arm, name): frac for f, arm, name, _, _, frac, _, _ in brackets}
-    out = []
-    for f, arm, n, mean, sd, mn, mx in stats:
-        qs = []
-        for name, _ in QUARTILES:
-            vlo, vhi = result.get((f, arm, name, "_lo")), result.get((f, arm, name, "_hi"))
-            qs.append(None if vlo is None or vhi is None else vlo + fracs[(f, arm, name)] * (vhi - vlo))
-        out.append((f, arm, n, mean, sd, mn, *qs, mx))
+                places[f, arm, name] = len(brackets), pos
+                brackets.append(Bracket(f, float(sketch[max(0.0, p - margin)]), float(sketch[min(1.0, p + margin)]),
+                                        math.floor(pos) + 1, math.ceil(pos) + 1, arm))
+    found = values_at_ranks(units, brackets, roles.treatment)
+
+    def quartile(f: str, arm: int, name: str) -> float | None:
+        if (f, arm, name) not in places:
+            return None
+        number, pos = places[f, arm, name]
+        low, high = (found[number, rank(pos) + 1][0] for rank in (math.floor, math.ceil))
+        return low + (pos - math.floor(pos)) * (high - low)
+
+    out = [(f, arm, n, mean, sd, low, *(quartile(f, arm, name) for name, _ in QUARTILES), high)
+           for f, arm, n, mean, sd, low, high in stats]
     return spark.createDataFrame(out, "feature string, treatment int, n bigint, mean double, stddev double, "
                                       "min double, q1 double, median double, q3 double, max double")
 
@@ -298,41 +254,20 @@ def feature_correlation(units: DataFrame, roles: Roles = Roles(), threshold: flo
     return out.withColumn("strong", F.abs(F.col("r")) >= F.lit(threshold))
 
 
-def bucket_boundaries(long: DataFrame, q: int = 4, id_col: str = "unit_id") -> DataFrame:
+def bucket_boundaries(units: DataFrame, features: Sequence[str], q: int = 4, id_col: str = "unit_id") -> dict[str, list[tuple[float, int]]]:
     """Per feature, the (value, id) where each bucket 2..q begins.
 
     With ranks r by (value, id) and bucket = max(1, ceil(q (r - 1) / (n - 1))), bucket b
     begins at rank floor((b - 1) (n - 1) / q) + 2. The boundary rows are found by exact
     selection (see :mod:`upshot.operators.selection`), so no row-level shuffle is needed.
     """
-    spark = long.sparkSession
 
     def starts(n: int) -> list[tuple[int, float]]:
         if n < 2:
             return []
         return [((b - 1) * (n - 1) // q + 2, (b - 1) / q) for b in range(2, q + 1)]
 
-    sizes, found = rows_at_ranks(long, ["feature"], starts, "value", id_col)
-    rows = []
-    for (f,), n in sizes.items():
-        for r, _ in starts(n):
-            value, uid = found[(f, r)]
-            rows.append((f, value, uid))
-    return spark.createDataFrame(rows, "feature string, _bv double, _bid long")
-
-
-def assign_buckets(long: DataFrame, boundaries: DataFrame, id_col: str = "unit_id") -> DataFrame:
-    """Add ``bucket``: 1 plus the number of boundaries at or below the row's (value, id).
-
-    A broadcast join with a few rows per feature and a sum over them: a narrow map.
-    """
-    b = boundaries.groupBy("feature").agg(F.collect_list(F.struct("_bv", "_bid")).alias("_bounds"))
-    j = long.join(F.broadcast(b), "feature", "left")
-    reached = F.aggregate(
-        F.coalesce(F.col("_bounds"), F.array().cast("array<struct<_bv:double,_bid:bigint>>")), F.lit(0),
-        lambda acc, t: acc + F.when(t["_bv"].isNotNull() & ((F.col("value") > t["_bv"]) | (
-            (F.col("value") == t["_bv"]) & (F.col(id_col) >= t["_bid"]))), 1).otherwise(0))
-    return j.withColumn("bucket", (F.lit(1) + reached).cast("int")).drop("_bounds")
+    return rows_at_ranks(units, features, starts, id_col)
 
 
 def quantile_buckets(units: DataFrame, roles: Roles = Roles(), q: int = 4,
@@ -345,10 +280,13 @@ def quantile_buckets(units: DataFrame, roles: Roles = Roles(), q: int = 4,
     then a comparison with them, so the unit-feature rows never shuffle.
     """
     features = list(features or roles.features)
-    long = long_features(units, features, [roles.id_col, *keep]).where(F.col("value").isNotNull())
-    bounds = bucket_boundaries(long, q, roles.id_col)
-    out = assign_buckets(long, bounds, roles.id_col)
-    return out.select(roles.id_col, "feature", "bucket", *keep)
+    rows = []
+    for f, starts in bucket_boundaries(units, features, q, roles.id_col).items():
+        value, unit = F.col(f).cast("double"), F.col(roles.id_col)
+        reached = [F.when((value > v) | ((value == v) & (unit >= i)), 1).otherwise(0) for v, i in starts]
+        rows.append(F.struct(F.lit(f).alias("feature"), sum(reached, F.lit(1)).alias("bucket"), value.isNotNull().alias("_known")))
+    long = units.select(roles.id_col, *keep, F.inline(F.array(*rows))).where("_known")
+    return long.select(roles.id_col, "feature", "bucket", *keep)
 
 
 def quartile_uplift(units: DataFrame, roles: Roles = Roles(), q: int = 4,
@@ -370,7 +308,6 @@ def quartile_uplift(units: DataFrame, roles: Roles = Roles(), q: int = 4,
 
 
 
-
 def probability_histogram(scored: DataFrame, p_col: str = "p", arm_col: str = "treatment",
                           n_bins: int = 50) -> DataFrame:
     """Counts of a probability in equal bins of [0, 1] per arm, with each arm's range.

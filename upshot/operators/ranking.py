@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from upshot.session import materialize
 
+
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -35,6 +36,15 @@ def _stage(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     return materialize(staged)
 
 
+def join_small(df: DataFrame, small: DataFrame, on: Sequence[str], most: int = 100_000) -> DataFrame:
+    """Inner join with a table that holds a few rows for each group, already materialized.
+
+    It is broadcast only if it has at most ``most`` rows; beyond that Spark chooses the join.
+    """
+    fits = small.limit(most + 1).count() <= most
+    return df.join(F.broadcast(small) if fits else small, list(on))
+
+
 def _offsets(stats: DataFrame, group_cols: list[str], sums: dict[str, str]) -> DataFrame:
     """Per (group, partition): the totals of all earlier partitions of the group.
 

@@ -1,91 +1,121 @@
 """Exact order statistics by (value, id) without ranking every row.
 
-To find the row at rank r of a group ordered by (value, id):
+To find the row of a feature at rank r by (value, id):
 
-1. a quantile sketch per group brackets r by two values whose ranks are safely below and
-   above it (probabilities r / n -/+ a margin far wider than the sketch's error);
+1. a quantile sketch brackets r by two values whose ranks are safely below and above it
+   (probabilities r / n -/+ a margin far wider than the sketch's error);
 2. one counting pass gives the rows below each bracket and inside it; a bracket that
-   misses its rank widens to the whole group;
+   misses its rank widens to the whole feature;
 3. rows inside a bracket are counted per distinct value (ties collapse map-side) and a
    distributed running count finds the value v at rank r and the position k of the row
    within the rows equal to v;
 4. only the rows equal to v are ranked by id, giving the id at position k.
 
-The work that shuffles is proportional to the rows inside the brackets and to tied
-blocks at the answers, not to the whole table.
+Every pass tests the brackets on the unit's own row and emits only what lies inside one, so
+the work that shuffles is proportional to the rows inside the brackets and to tied blocks at
+the answers, not to the whole table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from upshot.operators.ranking import ordered_rank, running_totals
 
 
-def rows_at_ranks(long: DataFrame, group_cols: Sequence[str], ranks_for: Callable[[int], list[tuple[int, float]]],
-                  value_col: str = "value", id_col: str = "unit_id", accuracy: int = 10000,
-                  margin: float = 0.002) -> tuple[dict[tuple, int], dict[tuple, tuple[float, int]]]:
-    """Rows at chosen ranks of each group by (value, id), exactly.
+@dataclass(frozen=True)
+class Bracket:
+    """Values ``low`` to ``high`` of a feature that should hold ranks ``first`` and ``last``."""
 
-    ``ranks_for(n)`` lists (rank, approximate fraction) pairs for a group of size n; the
-    fractions let one pass take both the group sizes and the quantile sketch. Returns
-    the group sizes and {(group key..., rank): (value, id)}. ``long`` holds no nulls.
+    feature: str
+    low: float
+    high: float
+    first: int
+    last: int
+    #: Only rows of this arm count, if given.
+    arm: int | None = None
+    #: Rows with smaller values.
+    below: int = 0
+
+    def rows(self, arm_col: str | None) -> Column:
+        return F.lit(True) if self.arm is None else F.col(arm_col) == self.arm
+
+    def value(self) -> Column:
+        return F.col(self.feature).cast("double")
+
+    def holds(self, arm_col: str | None) -> Column:
+        return self.rows(arm_col) & (self.value() >= self.low) & (self.value() <= self.high)
+
+
+def rows_inside(units: DataFrame, brackets: Sequence[Bracket], keep: Sequence[str] = (), arm_col: str | None = None) -> DataFrame:
+    """``keep`` columns, the bracket's number ``_t`` and the ``value`` of every row in a bracket."""
+    marks = [F.struct(F.lit(i).alias("_t"), b.value().alias("value"), b.holds(arm_col).alias("_in")) for i, b in enumerate(brackets)]
+    return units.select(*keep, F.inline(F.filter(F.array(*marks), lambda mark: mark["_in"]))).drop("_in")
+
+
+def _checked(units: DataFrame, brackets: Sequence[Bracket], arm_col: str | None) -> list[Bracket]:
+    """Brackets with the rows below them; those that miss their ranks hold all values."""
+    aggs = []
+    for i, b in enumerate(brackets):
+        aggs += [F.count_if(b.rows(arm_col) & (b.value() < b.low)).alias(f"below{i}"), F.count_if(b.holds(arm_col)).alias(f"in{i}")]
+    counts = units.agg(*aggs).first()
+    out = []
+    for i, b in enumerate(brackets):
+        below = counts[f"below{i}"]
+        sound = below < b.first and b.last <= below + counts[f"in{i}"]
+        out.append(replace(b, below=below) if sound else replace(b, low=float("-inf"), high=float("inf")))
+    return out
+
+
+def values_at_ranks(units: DataFrame, brackets: Sequence[Bracket], arm_col: str | None = None) -> dict[tuple[int, int], tuple[float, int]]:
+    """{(bracket number, rank): (value, place among the rows equal to it)}, from place 1."""
+    if not brackets:
+        return {}
+    brackets = _checked(units, brackets, arm_col)
+    per_value = rows_inside(units, brackets, arm_col=arm_col).groupBy("_t", "value").agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_totals(per_value, [F.col("value").asc()], ["_c"], ["_t"])
+
+    def of_bracket(numbers: list[int]) -> Column:
+        return F.get(F.lit(np.array(numbers, np.int64)), F.col("_t"))
+
+    reach = of_bracket([b.below for b in brackets]) + F.col("_c_cum").cast("bigint")
+    wanted = F.array_distinct(F.array(of_bracket([b.first for b in brackets]), of_bracket([b.last for b in brackets])))
+    ahead = cum.select("_t", "value", wanted.alias("_ranks"), reach.alias("_reach"), (reach - F.col("_c")).alias("_ahead"))
+    hit = F.explode(F.filter("_ranks", lambda rank: (F.col("_reach") >= rank) & (F.col("_ahead") < rank)))
+    return {(r["_t"], r["rank"]): (r["value"], r["rank"] - r["_ahead"]) for r in ahead.select("_t", "value", "_ahead", hit.alias("rank")).collect()}
+
+
+def rows_at_ranks(units: DataFrame, features: Sequence[str], ranks_for: Callable[[int], list[tuple[int, float]]],
+                  id_col: str = "unit_id", accuracy: int = 10000, margin: float = 0.002) -> dict[str, list[tuple[float, int]]]:
+    """(value, id) at chosen ranks of each feature by (value, id), exactly; nulls are left out.
+
+    ``ranks_for(n)`` lists (rank, approximate fraction) pairs for n values; the fractions let
+    one pass take both the counts and the quantile sketches.
     """
-    g = list(group_cols)
-    spark = long.sparkSession
-    key_fields = [long.schema[c] for c in g]
-    v = F.col(value_col)
-    fractions = sorted({f for n in (10**9,) for _, f in ranks_for(n)})
+    fractions = sorted({f for _, f in ranks_for(10**9)})
     probs = sorted({min(1.0, max(0.0, f + s * margin)) for f in fractions for s in (-1, 1)})
-    index = {p: i for i, p in enumerate(probs)}
-    first = long.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"),
-                                 F.percentile_approx(value_col, probs, accuracy).alias("_q")).collect()
-    sizes = {tuple(row[c] for c in g): row["_n"] for row in first}
-    bracket_rows = []
-    for row in first:
-        key, n, q = tuple(row[c] for c in g), row["_n"], row["_q"]
-        for r, f in ranks_for(n):
-            if 1 <= r <= n:
-                lo = q[index[min(1.0, max(0.0, f - margin))]]
-                hi = q[index[min(1.0, max(0.0, f + margin))]]
-                bracket_rows.append(key + (r, float(lo), float(hi)))
-    if not bracket_rows:
-        return sizes, {}
-    bschema = T.StructType(key_fields + [T.StructField("_t", T.LongType()), T.StructField("_vlo", T.DoubleType()),
-                                         T.StructField("_vhi", T.DoubleType())])
-    tagged = long.join(F.broadcast(spark.createDataFrame(bracket_rows, bschema)), g)
-    inside = (v >= F.col("_vlo")) & (v <= F.col("_vhi"))
-    counts = {tuple(row[c] for c in g) + (row["_t"],): (row["_below"], row["_in"]) for row in
-              tagged.groupBy(*g, "_t").agg(F.count_if(v < F.col("_vlo")).alias("_below"),
-                                           F.count_if(inside).alias("_in")).collect()}
-    final = []
-    for row in bracket_rows:
-        below, cnt = counts.get(row[:-2], (0, 0))
-        r = row[len(g)]
-        if below < r <= below + cnt:
-            final.append(row + (int(below),))
-        else:
-            final.append(row[:-2] + (float("-inf"), float("inf"), 0))
-    fschema = bschema.add("_below", T.LongType())
-    chosen = long.join(F.broadcast(spark.createDataFrame(final, fschema)), g).where(inside)
-    keys = g + ["_t"]
-    per_value = chosen.groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"),
-                                                          F.first("_below").alias("_b"))
-    cum = running_totals(per_value, [F.col("_v").asc()], ["_c"], keys)
-    reach = F.col("_b") + F.col("_c_cum")
-    hits = cum.where((reach >= F.col("_t")) & (reach - F.col("_c") < F.col("_t"))).select(
-        *keys, "_v", "_c", (F.col("_t") - (reach - F.col("_c"))).cast("long").alias("_k")).collect()
-    found: dict[tuple, tuple[float, int]] = {}
-    if hits:
-        hschema = T.StructType(key_fields + [T.StructField("_t", T.LongType()), T.StructField("_v", T.DoubleType()),
-                                             T.StructField("_k", T.LongType())])
-        wanted = spark.createDataFrame([tuple(h[c] for c in keys) + (float(h["_v"]), int(h["_k"])) for h in hits], hschema)
-        block = long.join(F.broadcast(wanted), g).where(v == F.col("_v"))
-        ranked = ordered_rank(block.select(*keys, "_v", "_k", id_col), [F.col(id_col).asc()], keys, "_r")
-        for row in ranked.where(F.col("_r") == F.col("_k")).select(*keys, "_v", id_col).collect():
-            found[tuple(row[c] for c in keys)] = (row["_v"], row[id_col])
-    return sizes, found
+    first = units.agg(*[F.count(f).alias(f"{f}__n") for f in features],
+                      *[F.percentile_approx(F.col(f).cast("double"), probs, accuracy).alias(f"{f}__q") for f in features]).first()
+    brackets = []
+    for f in features:
+        for rank, fraction in ranks_for(first[f"{f}__n"]):
+            low, high = (first[f"{f}__q"][probs.index(min(1.0, max(0.0, fraction + s * margin)))] for s in (-1, 1))
+            brackets.append(Bracket(f, low, high, rank, rank))
+    found = values_at_ranks(units, brackets)
+    tied, places = [], []
+    for i, b in enumerate(brackets):
+        value, place = found[i, b.first]
+        tied.append(replace(b, low=value, high=value))
+        places.append(place)
+    out: dict[str, list[tuple[float, int]]] = {f: [] for f in features}
+    if tied:
+        ranked = ordered_rank(rows_inside(units, tied, [id_col]), [F.col(id_col).asc()], ["_t"], "_r")
+        chosen = ranked.where(F.col("_r") == F.get(F.lit(np.array(places, np.int64)), F.col("_t")))
+        for row in sorted(chosen.select("_t", "value", id_col).collect()):
+            out[tied[row["_t"]].feature].append((row["value"], row[id_col]))
+    return out

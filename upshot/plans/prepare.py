@@ -1,4 +1,4 @@
-"""The preparation job: clean, subsample, stratified split, shift-and-log, written splits.
+"""The preparation job on clean units: subsample, stratified split, shift-and-log, written splits.
 
 Writes under ``out``:
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from upshot.operators import cleaning, diagnostics, sampling
+from upshot.operators import diagnostics, sampling
 from upshot.operators.features import ShiftLogModel, ShiftLogTransformer
 from upshot.plans.store import mark_done
 from upshot.sources.schemas import Roles
@@ -47,11 +47,10 @@ def outcome_weight(spark: SparkSession, path: str, outcome: str) -> float | None
     return None if row is None else row["weight"]
 
 
-def prepare_experiment(spark: SparkSession, trials: DataFrame, roles: Roles, out: str,
+def prepare_experiment(spark: SparkSession, units: DataFrame, roles: Roles, out: str,
                        n: int = 2_000_000, seed: int = 42, test_size: float = 0.2,
                        val_size: float = 0.1) -> str:
-    """Run the preparation job on raw ``trials`` and write its outputs under ``out``."""
-    units = cleaning.clean_trials(trials, roles)
+    """Run the preparation job on clean ``units`` and write its outputs under ``out``."""
     cols = [roles.id_col, *roles.features, *roles.binary]
     sample = sampling.subsample(units.select(*cols), n, seed, roles.id_col)
     split = sampling.stratified_split(sample, roles, test_size, val_size, seed)

@@ -1,6 +1,6 @@
 """The targeting job: from raw records and outside scores to each strategy's target list.
 
-Cleans and validates the exposure records, resolves rescored rows to the latest score,
+Reports on the raw records and scores, takes the clean units joined with their latest scores,
 ranks the population for the random, response and effect strategies, writes each
 strategy's selected units (partitioned by strategy) and values them under the budget.
 """
@@ -15,15 +15,14 @@ from upshot.plans.store import mark_done
 from upshot.sources.schemas import Roles
 
 
-def target_under_budget(spark: SparkSession, trials: DataFrame, unit_scores: DataFrame, out: str,
+def target_under_budget(spark: SparkSession, trials: DataFrame, unit_scores: DataFrame, units: DataFrame,
+                        aligned: DataFrame, out: str,
                         roles: Roles = Roles(), effect_model: str = "xlearner_v2",
                         response_model: str = "resp_gbt_v3", budget: float = 10_000.0,
                         cost_per_unit: float = 0.18, value_per_outcome: float = 1.0) -> DataFrame:
     """Write validation, score quality, target lists and the comparison; return the comparison."""
     cleaning.validate_experiment(trials, roles).write.mode("overwrite").parquet(f"{out}/validation")
-    units = cleaning.clean_trials(trials, roles)
     scores.score_quality_report(units, unit_scores, roles).write.mode("overwrite").parquet(f"{out}/score_quality")
-    aligned = scores.align_units(units, unit_scores, roles)
     pop = aligned.where(F.col("model") == effect_model).select("unit_id", F.col("score").alias("tau"))
     resp = aligned.where(F.col("model") == response_model).select("unit_id", F.col("score").alias("p_response"))
     selections = policy.strategy_selections(pop, resp, budget, cost_per_unit)

@@ -468,7 +468,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> tuple[str, Roles]:
     out = store.job_dir(spark, "prepare", data_dir, "trials", "feature_roles")
     with store.job_lock(out):
         if not store.is_done(spark, out):
-            prepare.prepare_experiment(spark, tables.load_trials(spark, data_dir, roles), roles, out)
+            prepare.prepare_experiment(spark, _clean(spark, data_dir)[0], roles, out)
     return out, roles
 
 
@@ -517,7 +517,8 @@ def train_uplift_models(spark: SparkSession, data_dir: str) -> DataFrame:
     from upshot.plans import modeling, store
     prepared, roles = _prepared(spark, data_dir)
     out = store.job_dir(spark, "train", data_dir, "trials", "feature_roles")
-    return modeling.train_uplift_models(spark, prepared, out, roles)
+    with store.job_lock(out):
+        return modeling.train_uplift_models(spark, prepared, out, roles)
 
 
 def evaluate_uplift_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -539,10 +540,11 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_under_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw records and outside scores: each strategy's target list and its ROI."""
     from upshot.plans import store, targeting
-    roles = _roles(spark, data_dir)
+    units, roles = _clean(spark, data_dir)
     out = store.job_dir(spark, "target", data_dir, "trials", "unit_scores")
     return targeting.target_under_budget(spark, tables.load_trials(spark, data_dir, roles),
-                                         tables.read_table(spark, data_dir, "unit_scores"), out, roles,
+                                         tables.read_table(spark, data_dir, "unit_scores"), units,
+                                         _aligned(spark, data_dir), out, roles,
                                          EFFECT_MODEL, RESPONSE_MODEL, PUBLISHED_BUDGET, PUBLISHED_COST,
                                          PUBLISHED_VALUE)
 
