@@ -23,6 +23,15 @@ def test_one_scenario_is_enough(spark):
     assert policy.roi_frontier(units, grid).first().total_value == pytest.approx(4.8)
 
 
+def test_a_large_budget_pays_for_all_it_buys_or_for_those_who_exist(spark):
+    units = spark.range(10).select(F.col("id").alias("unit_id"), (F.col("id") / 10).alias("tau"))
+    full, capped = (policy.policy_roi(units, 20.0, 1.0, 2.0, cap_to_population=cap).first() for cap in (False, True))
+    assert (full.n_targeted, full.total_cost, full.total_value) == (20, 20.0, pytest.approx(9.0))
+    assert (capped.n_targeted, capped.total_cost, capped.roi) == (10, 10.0, pytest.approx(-0.1))
+    board = policy.compare_strategies(units, None, 20.0, 1.0, 2.0, cap_to_population=True).collect()
+    assert {row.n_targeted for row in board} == {10}
+
+
 def test_values_below_the_fitted_range_stay_defined(spark):
     train, new = (spark.createDataFrame([(x,) for x in xs], "x double") for xs in ([-2.0, 5.0], [-50.0, -2.0, None]))
     out = [row.x for row in ShiftLogTransformer(skewedCols=["x"]).fit(train).transform(new).collect()]

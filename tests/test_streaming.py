@@ -24,7 +24,7 @@ def _files(trials, folder, seed, parts):
 
 def test_stream_equals_batch_in_any_order(spark, trials, small_dir, scratch):
     _files(trials, f"{scratch}/in", 3, 6)
-    s = RecordStream(f"{scratch}/out", n_buckets=8)
+    s = RecordStream(f"{scratch}/out")
     s.run(spark, f"{scratch}/in", max_files_per_trigger=2)
     assert_same_rows(spark_to_pandas(s.clean(spark)), spark_to_pandas(cleaning.clean_trials(trials)))
     assert_same_rows(spark_to_pandas(s.quarantine(spark)), spark_to_pandas(cleaning.quarantined_trials(trials)))
@@ -44,10 +44,10 @@ def test_restart_counts_nothing_twice(spark, trials, small_dir, scratch):
             shutil.copy(f, f"{scratch}/in/{name}-{i}.parquet")
 
     land(half, "a")
-    s = RecordStream(f"{scratch}/out", n_buckets=8)
+    s = RecordStream(f"{scratch}/out")
     s.run(spark, f"{scratch}/in", glob="*.parquet")
     land(rest, "b")
-    s2 = RecordStream(f"{scratch}/out", n_buckets=8)
+    s2 = RecordStream(f"{scratch}/out")
     s2.run(spark, f"{scratch}/in", glob="*.parquet")
     s2.run(spark, f"{scratch}/in", glob="*.parquet")
     tests = read_table(spark, small_dir, "tests")
@@ -56,6 +56,20 @@ def test_restart_counts_nothing_twice(spark, trials, small_dir, scratch):
     assert_same_rows(spark_to_pandas(s2.clean(spark)), spark_to_pandas(cleaning.clean_trials(trials)))
 
 
+def test_a_batch_writes_and_counts_only_its_own_units(spark, trials, small_dir, scratch):
+    stream = RecordStream(f"{scratch}/out")
+    few = trials.where("unit_id % 50 = 1")
+    stream.process(trials.where("unit_id % 50 <> 1"), 0)
+    for _ in range(2):  # the second call replays the batch, as after a stop
+        stream.process(few, 1)
+    assert 0 < spark.read.parquet(stream.log_path).where("batch_id = 1").count() == few.select("unit_id").distinct().count()
+    stream.process(few, 2)
+    assert spark.read.parquet(stream.log_path).where("batch_id = 2").isEmpty()
+    tests = read_table(spark, small_dir, "tests")
+    expected = diagnostics.per_test_arm_summary(cleaning.clean_trials(trials), tests)
+    assert_same_rows(spark_to_pandas(stream.arm_summary(spark, tests)), spark_to_pandas(expected), rel=1e-12)
+
+
 def test_streamed_scores_equal_batch_scores(spark, trials, scratch):
     from upshot.learners import SLearner
     from upshot.learners.base import load_model
@@ -64,7 +78,7 @@ def test_streamed_scores_equal_batch_scores(spark, trials, scratch):
     SLearner(max_iter=5).fit(clean).write().overwrite().save(f"{scratch}/model")
     model = load_model(f"{scratch}/model", spark)
     _files(trials, f"{scratch}/in", 5, 4)
-    s = RecordStream(f"{scratch}/out", n_buckets=8, model=model, model_name="s_learner")
+    s = RecordStream(f"{scratch}/out", model=model, model_name="s_learner")
     s.run(spark, f"{scratch}/in", max_files_per_trigger=1)
     streamed = {r["unit_id"]: r["tau"] for r in s.scores(spark).collect()}
     batch = {r["unit_id"]: r["tau"] for r in model.transform(clean).select("unit_id", "tau").collect()}

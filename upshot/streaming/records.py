@@ -1,39 +1,36 @@
-"""A streaming upsert of exposure records into a bucketed table of current records.
+"""A streaming upsert of exposure records into a log of current records.
 
 Each micro-batch (``foreachBatch``):
 
 1. keeps the latest record per unit within the batch, with its validation reason;
-2. finds the hash buckets of the unit ids it touches and reads only those partitions of
-   the current table;
-3. writes the batch's arm-summary deltas (the old contribution of each replaced unit is
-   retracted, the new one added), once per batch id: a replay finds them written and
-   skips, so nothing is counted twice;
-4. merges latest-wins (by ``loaded_at``) and overwrites only the touched bucket partitions.
-   Merging is idempotent, so replaying a batch after a stop gives the same table.
-
-The current table holds invalid records too (with ``reason``), so a later invalid record
-withdraws a unit, and every touched bucket always has rows to overwrite. Progress lives
-in the stream checkpoint under the output folder. Optionally a saved model, loaded once,
-scores the units whose current record changed; unchanged units keep their score.
+2. looks up what earlier batches stored about these units, reading only the columns that
+   decide which record is newer and what it counted;
+3. writes the records that are newer (by ``loaded_at``) into the batch's own folder of the
+   log: what is written grows with the batch, never with the table;
+4. writes the batch's arm-summary deltas: the old contribution of each replaced unit is
+   retracted, the new one added.
+
+A batch depends only on the batches before it and overwrites only its own folders, so
+replaying it after a stop gives the same tables and counts nothing twice. The current
+record of a unit is the one in its last batch. The log holds invalid records too (with
+``reason``), so a later invalid record withdraws a unit. Progress lives in the stream
+checkpoint under the output folder. Optionally a saved model, loaded once, scores the units
+whose current record changed; unchanged units keep their score.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from upshot.functions.expressions import invalid_reason
 from upshot.session import materialize, path_exists
 from upshot.sources.schemas import TRIALS_SCHEMA, Roles
 from upshot.sources.tables import MissingColumnsError
 
-BUCKET = "_bucket"
-
-
-def bucket_of(id_col: str, n_buckets: int):
-    """Hash bucket of a unit id: the partition of the current-record table it lives in."""
-    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_buckets)).cast("int")
+BATCH = "batch_id"
 
 
 def check_source(spark: SparkSession, source_dir: str, glob: str | None, roles: Roles) -> None:
@@ -51,29 +48,28 @@ def check_source(spark: SparkSession, source_dir: str, glob: str | None, roles:
 
 
 class RecordStream:
-    """Keeps ``out/records`` equal to the current record of every unit seen so far."""
+    """Keeps ``records`` equal to the current record of every unit seen so far."""
 
-    def __init__(self, out: str, roles: Roles = Roles(), n_buckets: int = 64, model=None,
-                 transform=None, model_name: str | None = None, version_col: str = "loaded_at"):
+    def __init__(self, out: str, roles: Roles = Roles(), model=None, transform=None,
+                 model_name: str | None = None, version_col: str = "loaded_at"):
         self.out = out.rstrip("/")
         self.roles = roles
-        self.n_buckets = n_buckets
         self.model = model
         self.transform = transform
         self.model_name = model_name
         self.version_col = version_col
 
     @property
-    def records_path(self) -> str:
-        return f"{self.out}/records"
+    def log_path(self) -> str:
+        return f"{self.out}/record_log"
 
     @property
     def deltas_path(self) -> str:
-        return f"{self.out}/arm_deltas"
+        return f"{self.out}/arm_delta_log"
 
-    def _latest(self, df: DataFrame) -> DataFrame:
-        r = self.roles
-        w = Window.partitionBy(r.id_col).orderBy(F.col(self.version_col).desc(), F.col("_old").desc())
+    def _first(self, df: DataFrame, order: Column) -> DataFrame:
+        """The first row of each unit."""
+        w = Window.partitionBy(self.roles.id_col).orderBy(order)
         return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
     def _contributions(self, df: DataFrame, sign: int) -> DataFrame:
@@ -86,47 +82,46 @@ class RecordStream:
             for g, cond in (("overall", F.lit(True)), ("treated", t == 1), ("control", t == 0))])))\
             .where("_in").drop("_in")
 
+    def _stored(self, incoming: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before this one hold about the units of ``incoming``."""
+        r = self.roles
+        spark = incoming.sparkSession
+        schema = T.StructType([*incoming.schema.fields, T.StructField(BATCH, T.LongType())])
+        if path_exists(spark, self.log_path):
+            log = spark.read.schema(schema).parquet(self.log_path).where(F.col(BATCH) < batch_id)
+        else:
+            log = spark.createDataFrame([], schema)
+        ids = incoming.select(F.col(r.id_col).alias("_id"))
+        known = log.select(r.id_col, "test_id", *r.binary, self.version_col, "reason", BATCH) \
+            .join(ids, F.col(r.id_col).eqNullSafe(F.col("_id")), "left_semi")
+        return self._first(known, F.col(BATCH).desc())
+
+    def _scored(self, changed: DataFrame) -> DataFrame:
+        valid = changed.where(F.col("reason").isNull())
+        features = self.transform.transform(valid) if self.transform is not None else valid
+        return changed.join(self.model.transform(features).select(self.roles.id_col, "tau"), self.roles.id_col, "left")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the touched buckets (see the module description)."""
+        """Write one micro-batch's newer records and deltas (see the module description)."""
         spark = batch.sparkSession
         r = self.roles
-        incoming = batch.withColumn("reason", invalid_reason(r)).withColumn(BUCKET, bucket_of(r.id_col, self.n_buckets))
-        incoming = self._latest(incoming.withColumn("_old", F.lit(False)))
-        incoming = materialize(incoming)
-        buckets = [row[BUCKET] for row in incoming.select(BUCKET).distinct().collect()]
-        if not buckets:
+        version = F.col(self.version_col)
+        incoming = materialize(self._first(batch.withColumn("reason", invalid_reason(r)), version.desc()))
+        if incoming.isEmpty():
             return
-        have_table = path_exists(spark, self.records_path)
-        if have_table:
-            existing = spark.read.parquet(self.records_path).where(F.col(BUCKET).isin(buckets)) \
-                .withColumn("_old", F.lit(True))
-        else:
-            existing = None
-        if self.model is not None and "tau" not in incoming.columns:
-            incoming = incoming.withColumn("tau", F.lit(None).cast("double"))
-        cols = [c for c in incoming.columns]
-        merged_in = incoming if existing is None else incoming.unionByName(existing.select(*cols))
-        winners = self._latest(merged_in)
-        changed = winners.where(~F.col("_old"))
-        done_marker = f"{self.deltas_path}/batch_id={batch_id}/_SUCCESS"
-        if not path_exists(spark, done_marker):
-            added = self._contributions(changed, 1)
-            if existing is not None:
-                replaced = existing.join(changed.select(r.id_col), r.id_col, "left_semi")
-                deltas = added.unionByName(self._contributions(replaced, -1))
-            else:
-                deltas = added
-            agg = deltas.groupBy("test_id", "group").agg(*[F.sum(c).alias(c) for c in ("dn", "dt", "dv", "dc")])
-            agg.coalesce(1).write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
+        stored = materialize(self._stored(incoming, batch_id))
+        known = stored.select(F.col(r.id_col).alias("_id"), F.col(self.version_col).alias("_version"), F.lit(True).alias("_known"))
+        newer = F.col("_known").isNull() | (version > F.col("_version")) | (F.col("_version").isNull() & version.isNotNull())
+        changed = incoming.join(known, F.col(r.id_col).eqNullSafe(F.col("_id")), "left").where(newer).select(*incoming.columns)
         if self.model is not None:
-            valid = changed.where(F.col("reason").isNull()).drop("tau")
-            features = self.transform.transform(valid) if self.transform is not None else valid
-            scored = self.model.transform(features).select(r.id_col, F.col("tau").alias("_new_tau"))
-            winners = winners.join(scored, r.id_col, "left").withColumn(
-                "tau", F.when(~F.col("_old"), F.col("_new_tau")).otherwise(F.col("tau"))).drop("_new_tau")
-        final = materialize(winners.drop("_old"))
-        (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.records_path))
+            changed = self._scored(materialize(changed))
+        changed.write.mode("overwrite").parquet(f"{self.log_path}/{BATCH}={batch_id}")
+        written = spark.read.schema(changed.schema).parquet(f"{self.log_path}/{BATCH}={batch_id}")
+        ids = written.select(F.col(r.id_col).alias("_id"))
+        replaced = stored.join(ids, F.col(r.id_col).eqNullSafe(F.col("_id")), "left_semi")
+        deltas = self._contributions(written, 1).unionByName(self._contributions(replaced, -1))
+        agg = deltas.groupBy("test_id", "group").agg(*[F.sum(c).alias(c) for c in ("dn", "dt", "dv", "dc")])
+        agg.coalesce(1).write.mode("overwrite").parquet(f"{self.deltas_path}/{BATCH}={batch_id}")
 
     def start(self, spark: SparkSession, source_dir: str, glob: str | None = "*.parquet",
               max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -140,7 +135,7 @@ class RecordStream:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(source_dir)
         writer = stream.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", f"{self.out}/_checkpoint")
+            "checkpointLocation", f"{self.out}/progress")
         writer = writer.trigger(availableNow=True) if available_now and not processing_time \
             else writer.trigger(processingTime=processing_time or "10 seconds")
         return writer.start()
@@ -156,7 +151,8 @@ class RecordStream:
     # readers of the maintained tables
 
     def records(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.records_path)
+        """The current record of every unit, with the reason if it is invalid."""
+        return self._first(spark.read.parquet(self.log_path), F.col(BATCH).desc()).drop(BATCH)
 
     def clean(self, spark: SparkSession) -> DataFrame:
         """The maintained clean table: current valid records."""
