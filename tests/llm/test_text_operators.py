@@ -205,6 +205,13 @@ def test_word_scores_and_held_out_code_length(docs, spark, data_root):
     assert 1 < bits < 3.2  # single bytes of these texts need more than four bits
 
 
+def test_bytes_are_predicted_from_six_bytes_back(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, "".join(rng.choice(["a.....x", "b.....y"], 60))) for i in range(100)]
+    bits = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string")).where("held_out").selectExpr("avg(bits_per_byte)").first()[0]
+    assert bits < 0.2  # one free choice in seven bytes is 0.14 bits a byte, two are 0.29
+
+
 def test_piece_ids_equal_the_library_and_decode_back(docs, tokenizer_dir):
     from sentencepiece import SentencePieceProcessor
 

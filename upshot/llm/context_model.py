@@ -32,7 +32,7 @@ from upshot.llm import exchange
 from upshot.llm.words import LOWER, Texts, find_words, slices, word_hashes
 from upshot.session import materialize
 
-DEPTH = 4
+DEPTH = 6
 SMOOTHING = 0.1
 END = 255
 U = np.uint64
