@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from upshot.llm.html_text import extract_text, fit_extractor
+from upshot.llm.html_text import block_text, extract_text, fit_extractor, parse_page
 from upshot.llm.sentencepiece_codec import PieceModel, encode_units
 from upshot.llm.vector_search import nearest
 from upshot.llm.warc import archive_pages, audit_replicas
@@ -50,6 +50,21 @@ def test_article_text_without_surroundings(spark, small_dir, trained):
     assert found[1] == ("u", text, len(text)) and found[2] == (None, "", 0) and found[3] == ("v", "", 0) and 4 in found
 
 
+@pytest.mark.parametrize(("source", "text"), [
+    ("<p>One</p><svg class='x' /><p>Two</p>", "One\nTwo"),
+    ("<title-block>One</title-block><p>Two</p><button-group>Three</button-group>", "One\nTwo\nThree"),
+    ("<div><button>Menu</div>One<p>Two</p>", "One\nTwo"),
+    ("<button>Menu<p>One</p><select><option>a<option>b<p>Two</p>", "One\nTwo"),
+    ("<button>Menu<p>One</p><button>More</button> two", "One\ntwo"),
+    ("<p>One <select><option>a<option>b</select>two <button><div>Menu</div></button>three</p>", "One two three"),
+    ("<svg><title/><svg><path/></svg><text>Label</text></svg><p>One</p><svg><g><p>Two</p>", "One\nTwo"),
+    ("<script>var a = '<p>'</script ><p>One</p><style>p {}", "One"),
+])
+def test_only_hidden_text_is_left_out(source, text):
+    page = parse_page(source)
+    assert block_text(page, [True] * len(page.parent)) == text
+
+
 def test_unigram_fold_takes_the_best_path(spark):
     pieces = [(10, "▁", -3.0), (11, "a", -2.0), (12, "b", -2.5), (13, "ab", -3.0), (14, "▁a", -3.5), (15, "bab", -4.0), (16, "aba", -6.5)]
     model = PieceModel("", False, pieces, {})

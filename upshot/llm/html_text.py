@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 
 TRAIN_PAGES, TREES, LEVELS, BINS, RATE = 300, 30, 3, 32, 0.3
 
-#: Elements without content, those that start a new block, and those whose text is not shown.
+#: Elements without content, those that start a new block, and those whose text is not shown:
+#: first those that end only at their own end tag, then those that hold further elements.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset("""address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section summary table
 tbody td tfoot th thead tr ul""".split())
-HIDDEN = "script|style|template|noscript|title|textarea|svg|iframe|select|button"
+RAW = "script|style|template|noscript|title|textarea|iframe"
+HIDDEN = frozenset("svg select button".split())
 #: What an opening tag closes, if it stands directly in the same list, table or text.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -53,8 +55,12 @@ promoted related replies reply search share sharing sidebar signup social sponso
 TAG_GROUPS = ("a", "li ul ol dl dt dd", "p", "h1 h2 h3 h4 h5 h6", "table tr td th tbody thead", "div section span", "html body", "#text")
 GROUP_OF = {tag: number for number, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 
+#: What ends an element of ``HIDDEN`` that has no end tag of its own.
+ENDS_HIDDEN = BLOCK - frozenset("br hr legend option".split())
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.I) for tag in RAW.split("|")}
+SAME_TAG = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*+>", re.I) for tag in HIDDEN}
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+>"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -88,38 +94,91 @@ class Page:
         return len(self.parent) - 1
 
 
+@dataclass(frozen=True)
+class Open:
+    """An open element; hidden ones have no node, and ``loose`` ones end at the next block."""
+
+    tag: str
+    node: int | None
+    loose: bool = False
+
+
+def closed_elements(source: str, tag: str) -> set[int]:
+    """Where the elements of a hidden tag start that have an end tag; only ``svg`` nests."""
+    waiting, closed = [], set()
+    for found in SAME_TAG[tag].finditer(source):
+        if found[1]:
+            closed.update(waiting[-1:])
+            del waiting[-1:]
+        elif tag != "svg":
+            waiting = [found.start()]
+        elif found[0][-2] != "/":
+            waiting.append(found.start())
+    return closed
+
+
 def parse_page(source: str) -> Page:
-    page, stack, block, at = Page(), [0], 0, 0
+    """Nodes and shown text of a page.
+
+    A hidden element without an end tag of its own ends with its parent or at the next block
+    element, so the text behind it is kept.
+    """
+    page, stack, block, at = Page(), [Open("#page", 0)], 0, 0
+    closed: dict[str, set[int]] = {}
 
     def text(raw: str) -> None:
+        if stack[-1].node is None:
+            return
         if raw and not raw.isspace():
-            page.runs.append((page.add(stack[-1], "#text"), block, raw))
+            page.runs.append((page.add(stack[-1].node, "#text"), block, raw))
         elif raw and page.runs and page.runs[-1][1] == block:
             page.runs.append((page.runs[-1][0], block, raw))
 
-    for token in TOKEN.finditer(source):
+    while token := TOKEN.search(source, at):
         text(source[at : token.start()])
         at = token.end()
+        empty = source[at - 2] == "/"
+        if token[1]:
+            if not (empty and any(x.tag == "svg" for x in stack)):
+                end = RAW_END[token[1].lower()].search(source, at)
+                at = end.end() if end else len(source)
+            continue
         if token[3] is None:
             continue
         tag = token[3].lower()
-        block += tag in BLOCK
         if token[2]:
+            shown = stack[-1].node is not None
             for place in range(len(stack) - 1, 0, -1):
-                if page.tag[stack[place]] == tag:
+                if stack[place].tag == tag:
+                    shown = stack[place].node is not None
                     del stack[place:]
                     break
+            block += shown and tag in BLOCK
+            continue
+        while stack[-1].loose and (tag in ENDS_HIDDEN or tag in ("button", "select")):
+            stack.pop()
+        if stack[-1].node is None:
+            if tag not in VOID and not empty:
+                stack.append(Open(tag, None, stack[-1].loose))
             continue
+        if tag in HIDDEN:
+            if tag not in closed:
+                closed[tag] = closed_elements(source, tag)
+            whole = token.start() in closed[tag]
+            if whole or not empty:
+                stack.append(Open(tag, None, not whole))
+            continue
+        block += tag in BLOCK
         closes = CLOSES.get(tag, ())
         for place in range(len(stack) - 1, 0, -1) if closes else ():
-            if page.tag[stack[place]] in closes:
+            if stack[place].tag in closes:
                 del stack[place:]
                 break
-            if page.tag[stack[place]] in SCOPES:
+            if stack[place].tag in SCOPES:
                 break
-        node = page.add(stack[-1], tag, token[4])
+        node = page.add(stack[-1].node, tag, token[4])
         if tag not in VOID:
-            stack.append(node)
+            stack.append(Open(tag, node))
     text(source[at:])
     return page
 
