@@ -24,6 +24,14 @@ def test_top_k_matches_a_full_scan(spark):
     assert found == expected
 
 
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id bigint, embedding array<double>")
+    queries = spark.createDataFrame([(50, [1.0, 0.0]), (50, [1.0, 0.0]), (51, [1.0, 0.0]), (51, [-1.0, 0.0])], vectors.schema)
+    found = sorted((row.query_id, row["rank"], row.vec_id) for row in nearest(vectors, queries).collect())
+    high, low = ([(rank, i) for rank, i in enumerate(ids, 1)] for ids in (range(29, 19, -1), range(10)))
+    assert found == sorted([(50, *x) for x in high] + [(51, *x) for x in high + low])
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.range(500).select(F.col("id").alias("page_id"), F.lit("http://example.com/a b").alias("url"), F.repeat(F.col("id").cast("string"), 20).alias("html"))
     damaged = pages.withColumn("html", F.when(F.col("page_id").isin(7, 300), F.reverse(F.concat("html", F.lit("x")))).otherwise(F.col("html")))

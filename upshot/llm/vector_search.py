@@ -8,7 +8,8 @@ it has seen for a query block, so only k rows for each query and task are merged
 
 Vectors that are null or hold null or non-finite components take no part. Shorter vectors
 count as padded with zeros. Scores must fit 53 bits. A repeated row is a candidate of its
-own, except to queries with its id. An empty table gives an empty result.
+own, except to queries with its id. A repeated query row is searched once; query rows that share
+an id but not the vector each get a ranking of their own. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -88,11 +89,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
 
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stored = materialize(_blocks(integers(vectors), BLOCK))
-    asked = _blocks(integers(queries).repartition(max(1, parts // 8)), QUERY_BLOCK)
-    asked = materialize(asked.select(F.col("ids").alias("query_ids"), F.col("exact").alias("queries")))
+    asked = _blocks(integers(queries).distinct().repartition(max(1, parts // 8)), QUERY_BLOCK)
+    asked = materialize(asked.select(F.monotonically_increasing_id().alias("block"), F.col("ids").alias("query_ids"), F.col("exact").alias("queries")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[bytes, tuple[np.ndarray, ...]] = {}
+        best: dict[int, tuple[np.ndarray, ...]] = {}
+        ids_of: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
@@ -101,15 +103,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
                 exact, wanted = (np.pad(x, ((0, 0), (0, width - x.shape[1]))).astype(float) for x in (exact, wanted))
                 cells = _matrix(row["cells"], np.int8, len(ids), width)
                 found = search_block(wanted, query_ids, exact, cells, row["shift"], ids, k)
-                if row["query_ids"] in best:
-                    found = tuple(np.concatenate(x) for x in zip(best[row["query_ids"]], found, strict=True))
+                if row["block"] in best:
+                    found = tuple(np.concatenate(x) for x in zip(best[row["block"]], found, strict=True))
                     order = np.lexsort((found[1], -found[2], found[0]))
                     place = np.arange(len(order)) - np.searchsorted(found[0][order], found[0][order])
                     found = tuple(x[order[place < k]] for x in found)
-                best[row["query_ids"]] = found
-        for raw, (query, ids, scores) in best.items():
-            yield pa.RecordBatch.from_pydict({"query_id": np.frombuffer(raw, np.int64)[query], "id": ids, "score": scores.astype(np.int64)})
+                best[row["block"]], ids_of[row["block"]] = found, query_ids
+        for block, (query, ids, scores) in best.items():
+            yield pa.RecordBatch.from_pydict({"query": block * QUERY_BLOCK + query, "query_id": ids_of[block][query], "id": ids, "score": scores.astype(np.int64)})
 
-    found = stored.crossJoin(asked).mapInArrow(run, "query_id bigint, id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = stored.crossJoin(asked).mapInArrow(run, "query bigint, query_id bigint, id bigint, score bigint")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
