@@ -98,8 +98,18 @@ def test_links_of_close_fingerprints_are_never_lost(spark, monkeypatch, crowded)
 def test_one_document_of_each_group_stays(docs):
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    ids = [row.doc_id for row in kept.collect()]
-    assert len(ids) == len(set(ids)) and 1 in ids and 2 not in ids
+    groups = {(row.doc_id, row.fingerprint): row.component_id for row in simhash.near_duplicates(docs).collect()}
+    found = Counter((row.doc_id, groups[row.doc_id, f"{plain_fingerprint(row.text):016x}"]) for row in kept.collect())
+    prints = {f"{plain_fingerprint(text):016x}" for i, text in ROWS if i == 12}
+    assert {i for i, _ in found} == set(groups.values()) and all(i == group for i, group in found)
+    assert len(prints) == 2 and found[12, 12] == 2 and found[1, 1] == 1 and max(n for (i, _), n in found.items() if i != 12) == 1
+
+
+def test_copies_are_found_whatever_their_ids_are(spark):
+    texts = ["a first text of some words", "another one that shares nothing", "and a third with its own content"]
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert rows_of(kept, "doc_id", "text") == Counter([(7, texts[0]), (7, texts[1]), (None, texts[2])])
 
 
 def test_secret_spans_match_plain_search(docs, scratch):

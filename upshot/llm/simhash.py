@@ -118,10 +118,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", t
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each near-duplicate component, with all its columns: the smallest id's.
 
-    Rows without an id stay as they are.
+    Rows are told apart by id and text, so different texts may share an id. A row without an
+    id stays only where no row of its component has one.
     """
-    labels = near_duplicates(docs.where(F.col(id_col).isNotNull()), shingle, id_col, text_col)
-    kept = labels.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
-    first = Window.partitionBy("_kept_id").orderBy("_kept_id")
-    one = docs.join(kept, F.col(id_col) == F.col("_kept_id")).withColumn("_copy", F.row_number().over(first)).where("_copy = 1")
-    return one.select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256))
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"))
+    keyed = docs.withColumn("_row", row)
+    kept = near_duplicates(keyed, shingle, "_row", text_col).select(F.col("component_id").alias("_kept")).distinct()
+    first = Window.partitionBy("_kept").orderBy("_kept")
+    one = keyed.join(kept, F.col("_row") == F.col("_kept")).withColumn("_copy", F.row_number().over(first)).where("_copy = 1")
+    return one.select(*docs.columns)
