@@ -136,6 +136,24 @@ def test_redaction_replaces_spans(docs, scratch):
     assert found.select(redact(found.text, found.spans).alias("t")).first().t == '[secret]" and [secret], [secret]'
 
 
+def test_private_keys_are_redacted_whole(spark, scratch):
+    # made-up lines in the shape of keys
+    lines = ["MIIE" + "aB3+" * 15, "Qx/9" * 16, "shortEnd=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    keys = [
+        "\n".join([begin, *lines, end]), "\r\n".join([begin, *lines, end]), "\\n".join([begin, *lines, end]), "\n".join([begin, headers, *lines, end]),
+        "\n".join([begin, *lines]), "\n".join([begin, headers, *lines]), "\r\n".join([begin, *lines]), "\\n".join([begin, *lines]), begin,
+    ]
+    rows = [(i, f"before {key}\nand behind it - text") for i, key in enumerate(keys)]
+    rows.append((len(rows), f"before {keys[4]}\nand {keys[0]}\nand behind it - text"))
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = scan_secrets(texts, scratch).join(texts, "doc_id")
+    cleaned = {row.doc_id: row.t for row in found.select("doc_id", redact(found.text, found.spans).alias("t")).collect()}
+    plain = "before [secret]\nand behind it - text"
+    assert cleaned == {i: plain for i in range(len(keys))} | {len(keys): "before [secret]\nand [secret]\nand behind it - text"}
+
+
 def test_packing_is_complete_and_gapless(docs, tokenizer_dir):
     from tokenizers import Tokenizer
 

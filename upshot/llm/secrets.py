@@ -30,21 +30,34 @@ SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of ``pattern`` whose ``group`` has at least ``least`` characters."""
+    """Matches of ``pattern`` whose ``group`` has at least ``least`` characters.
+
+    A match goes on over what ``rest`` matches directly behind it.
+    """
 
     kind: str
     pattern: str
     least: int = 1
     group: int = 0
     any_case: bool = False
+    rest: str = ""
 
 
-#: Assigned credentials, access key ids, long hexadecimal strings and private key headers.
+#: A private key behind its first line: up to its last line or, where that is missing, its
+#: headers, all base64 lines and a shorter last one. Line breaks may be written as escapes.
+KEY_BREAK = r"""(?:\s|\\[nrt]|[>"'#*|,])"""
+KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{KEY_BREAK}++(?:Proc-Type|DEK-Info):[^\r\n\\]*)*(?:{KEY_BREAK}++[A-Za-z0-9+/]{{16,}}={{0,2}})*"
+    rf"(?:(?={KEY_BREAK}*?(?:\n|\\n)){KEY_BREAK}*+[A-Za-z0-9+/]+={{0,2}}(?=[^\S\n]*(?:\n|\\[nr]|[\"']|\Z)))?)"
+)
+
+#: Assigned credentials, access key ids, long hexadecimal strings and private keys.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2, True),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}", 16),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", rest=KEY_BODY),
 )
 
 
@@ -66,7 +79,7 @@ def find_spans(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[dict]:
 
 def _scan(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compiled = [(rule, re.compile(rule.pattern, re.A | (re.I if rule.any_case else 0))) for rule in rules]
+        compiled = [(rule, re.compile(f"(?:{rule.pattern}){rule.rest}", re.A | (re.I if rule.any_case else 0))) for rule in rules]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             spans = [find_spans(text.as_py(), compiled) for text in batch.column("text")]
