@@ -54,6 +54,11 @@ def test_repeated_passages_are_removed_exactly(docs):
     assert texts[8] == "before after" and texts[9] == "other start\nother end" and texts[14] == "ÄÖ  double   spaces  "
 
 
+def test_repeats_of_an_even_window_are_found_behind_a_block_start(spark):
+    texts = spark.createDataFrame([(1, "p a b c d q"), (2, "r a b c d s")], "doc_id bigint, text string")
+    assert rows_of(remove_repeats(texts, window=4), "doc_id", "n_removed", "kept_text") == Counter([(1, 4, "p q"), (2, 4, "r s")])
+
+
 def plain_fingerprint(text):
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode().split()
     parts = [b" ".join(x) for x in runs(words, 3)] or ([b" ".join(words)] if words else [])

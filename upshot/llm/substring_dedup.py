@@ -2,7 +2,7 @@
 
 Every window of ``window`` consecutive words that also starts anywhere else, in the same or
 another text, is a repeat; each word under a repeat is removed. Repeats are found by
-fixed-block anchors: any such window holds a whole block of ``window // 2 + 1`` words of a
+fixed-block anchors: any such window holds a whole block of ``(window + 1) // 2`` words of a
 text cut into consecutive blocks. The blocks are the index and every rolling window of a
 block's length probes it. Around each hit the full windows are compared, which extends hits
 to the maximal exact repeats.
@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     """
     spark = docs.sparkSession
     keys = exchange.partition_keys(spark)
-    parts, block = len(keys), window // 2 + 1
+    parts, block = len(keys), (window + 1) // 2
     more = F.struct(*keep) if keep else F.lit(None).cast("int")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), more.alias("kept_columns"))
     texts = exchange.deal(texts, keys, "id")
