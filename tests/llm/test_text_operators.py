@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from tests.llm.conftest import ROWS
-from upshot.llm import simhash
+from upshot.llm import exchange, simhash
 from upshot.llm.context_model import score_texts
 from upshot.llm.packing import pack_documents, plan_layout
 from upshot.llm.quality import fit_line_chain, judge_quality, keep_good
@@ -59,6 +59,12 @@ def test_repeats_of_an_even_window_are_found_behind_a_block_start(spark):
     assert rows_of(remove_repeats(texts, window=4), "doc_id", "n_removed", "kept_text") == Counter([(1, 4, "p q"), (2, 4, "r s")])
 
 
+def test_texts_without_ids_are_dealt_to_all_groups(spark):
+    texts = spark.range(800).selectExpr("cast(null as bigint) as id", "concat('text ', id) as text")
+    dealt = exchange.deal(texts, exchange.partition_keys(spark), "id", "text").groupBy("chunk").count().collect()
+    assert len(dealt) == 8 and max(row["count"] for row in dealt) < 200
+
+
 def plain_fingerprint(text):
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode().split()
     parts = [b" ".join(x) for x in runs(words, 3)] or ([b" ".join(words)] if words else [])

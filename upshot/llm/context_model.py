@@ -248,7 +248,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     pair = _last_two(F.col("key"))
     strings = _weigh(counts.where("key >= 0").withColumn("pair", pair))
     model = strings.unionByName(words.select("owner", "key", F.col("n").cast("double").alias("value")))
-    texts = exchange.deal(texts, keys, "id")
+    texts = exchange.deal(texts, keys, "id", "text")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list[np.ndarray]] = {}

@@ -33,9 +33,12 @@ def partition_keys(spark: SparkSession) -> list[int]:
     return [keys[slot] for slot in range(parts)]
 
 
-def deal(texts: DataFrame, keys: list[int], by: str) -> DataFrame:
-    """Rows with the key ``chunk`` of their group, one group in each partition."""
-    slot = F.pmod(F.xxhash64(by), F.lit(len(keys))).cast("int")
+def deal(texts: DataFrame, keys: list[int], *by: str) -> DataFrame:
+    """Rows with the key ``chunk`` of their group, one group in each partition.
+
+    Dealing by the text as well as the id spreads rows that share an id or have none.
+    """
+    slot = F.pmod(F.xxhash64(*by), F.lit(len(keys))).cast("int")
     chunk = F.element_at(F.lit(np.array(keys, np.int64)), slot + 1)
     return texts.withColumn("chunk", chunk).repartition(len(keys), "chunk")
 

@@ -184,7 +184,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     keys, joined = exchange.partition_keys(docs.sparkSession), joined_bytes(model)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     units = materialize(encode_units(_distinct_units(texts, keys, joined), model))
-    texts = exchange.deal(texts, keys, "id")
+    texts = exchange.deal(texts, keys, "id", "text")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list[np.ndarray]] = {}

@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     parts, block = len(keys), (window + 1) // 2
     more = F.struct(*keep) if keep else F.lit(None).cast("int")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), more.alias("kept_columns"))
-    texts = exchange.deal(texts, keys, "id")
+    texts = exchange.deal(texts, keys, "id", "text")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list[np.ndarray]] = {}
