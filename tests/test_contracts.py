@@ -1,8 +1,11 @@
 """Edge cases that jobs must handle: odd names, constants, single scenarios, new files."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, spark_to_pandas
 from upshot import queries
 from upshot.learners import TLearner
 from upshot.operators import diagnostics, policy
@@ -91,3 +94,18 @@ def test_own_names_in_the_input_pass_through_and_streams_read_new_files(spark, s
     clean = queries.clean_trials(spark, scratch)
     if "reason" in clean.columns:
         assert clean.where("reason = 'why' and status = 's'").count() == clean.count()
+
+
+def test_streams_read_a_table_of_one_file_or_of_a_folder(spark, small_dir, scratch):
+    import glob
+    import shutil
+    for name in ("trials", "tests", "feature_roles"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        table.repartition(2).write.parquet(f"{scratch}/folder/{name}.parquet")
+        table.coalesce(1).write.parquet(f"{scratch}/parts/{name}")
+        os.makedirs(f"{scratch}/file", exist_ok=True)
+        shutil.copy(glob.glob(f"{scratch}/parts/{name}/*.parquet")[0], f"{scratch}/file/{name}.parquet")
+    for form in ("file", "folder"):
+        folder = f"{scratch}/{form}"
+        assert_same_rows(spark_to_pandas(queries.stream_clean_trials(spark, folder)), spark_to_pandas(queries.clean_trials(spark, folder)))
+        assert_same_rows(spark_to_pandas(queries.stream_arm_summary(spark, folder)), spark_to_pandas(queries.per_test_arm_summary(spark, folder)), rel=1e-12)

@@ -41,14 +41,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 _ROLES: dict[tuple[str, str], Roles] = {}
 
 
+def _file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder; fails if there is none."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+
+
 def _stamp(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
+    status = _file_status(spark, path)
     return f"{status.getLen()}:{status.getModificationTime()}"
 
 
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file pattern from which a stream reads the table at ``path``.
+
+    A stream watches folders only, so a table of one file is read by name from its parent.
+    """
+    if _file_status(spark, path).isDirectory():
+        return path, None
+    folder, _, name = path.rpartition("/")
+    return folder or ("/" if path.startswith("/") else "."), name
+
+
 def read_roles(spark: SparkSession, data_dir: str) -> Roles:
     """Column roles from the ``feature_roles`` table (a small catalogue, collected).
 
