@@ -41,6 +41,26 @@ def test_shifted_train_minimum_is_ln2(spark, prepared):
             assert mins[f] == pytest.approx(math.log(2))
 
 
+def test_values_below_the_train_range_are_written_as_they_are_and_raised_for_models(spark, scratch):
+    low = {0: 3.0, 1: -2.0, 2: -50.0}
+    rows = [(i, *[float(low.get(i % 40, i % 7))] * 12, i % 2, int(i % 3 == 0), 0) for i in range(400)]
+    roles = tables.Roles()
+    units = spark.createDataFrame(rows, f"unit_id long, {', '.join(f'{f} double' for f in roles.features)}, treatment int, visit int, conversion int")
+    # Made-up outliers only outside the train split, whose membership depends on ids alone.
+    split = sampling.stratified_split(units, roles)
+    units = split.withColumns({f: F.when((F.col("split") == "train") & (F.col(f) < -2), -2.0).otherwise(F.col(f)) for f in roles.features})
+    if units.where("split = 'train' and f1 = -2").isEmpty() or units.where("f1 = -50").isEmpty():
+        pytest.fail("the made-up rows miss a case")
+    prepare.prepare_experiment(spark, units.drop("split"), roles, scratch)
+    shift = prepare.load_shift_model(scratch).shifts["f1"]
+    raw = {r.unit_id: r.f1 for r in units.collect()}
+    for r in prepare.read_prepared(spark, scratch, roles).collect():
+        x = 1 + raw[r.unit_id] + shift
+        assert r.f1 == (pytest.approx(math.log(x)) if x > 0 else None)
+    for name in prepare.SPLITS:
+        assert prepare.read_model_split(spark, scratch, name, roles).where(f"f1 is null or f1 < {math.log(2) - 1e-9}").isEmpty()
+
+
 def test_class_weights_file_reads_back(spark, prepared):
     out, roles = prepared
     w = prepare.read_class_weights(spark, f"{out}/class_weights").collect()

@@ -2,8 +2,9 @@
 
 Writes under ``out``:
 
-* ``splits/split=<train|val|test>/`` unit id, the transformed features, treatment and
-  outcomes, partitioned so a reader of one split touches only its files;
+* ``splits/split=<train|val|test>/`` unit id, the transformed features (null where a value
+  lies too far below the train range), treatment and outcomes, partitioned so a reader of one
+  split touches only its files;
 * ``shift_model/`` the fitted transform (shifts learned on train only);
 * ``class_weights/`` negatives over positives per outcome on train, as JSON.
 
@@ -59,7 +60,7 @@ def prepare_experiment(spark: SparkSession, units: DataFrame, roles: Roles, out:
     split = spark.read.parquet(staged)
     transform = ShiftLogTransformer(skewedCols=list(roles.skewed)).fit(split.where(F.col("split") == "train"))
     transform.write().overwrite().save(f"{out}/shift_model")
-    write_splits(transform.transform(split), f"{out}/splits", [roles.id_col, *roles.features, *roles.binary])
+    write_splits(transform.unclipped().transform(split), f"{out}/splits", [roles.id_col, *roles.features, *roles.binary])
     train = read_split(spark, out, "train", roles)
     write_class_weights(diagnostics.class_weights(train, roles), f"{out}/class_weights")
     mark_done(spark, out)
@@ -71,6 +72,11 @@ def read_split(spark: SparkSession, out: str, name: str = "test", roles: Roles =
     return read_split_files(spark, f"{out}/splits", name, [roles.id_col, *roles.features, *roles.binary])
 
 
+def read_model_split(spark: SparkSession, out: str, name: str, roles: Roles = Roles()) -> DataFrame:
+    """One written split as models read it: skewed features below the train minimum count as that minimum."""
+    return load_shift_model(out).raise_to_range(read_split(spark, out, name, roles))
+
+
 def read_prepared(spark: SparkSession, out: str, roles: Roles = Roles()) -> DataFrame:
     """All written splits with their split label."""
     return spark.read.parquet(f"{out}/splits").select(roles.id_col, "split", *roles.features, *roles.binary)
