@@ -112,6 +112,20 @@ def running_totals(df: DataFrame, order: Sequence[Column], value_cols: Sequence[
     return joined.withColumns(totals).drop("_part", "_pos", *[f"_o_{c}" for c in value_cols])
 
 
+def mean_ranks(df: DataFrame, value_col: str, group_cols: Sequence[str] = (), count_col: str | None = None,
+               rank_col: str = "_rank") -> DataFrame:
+    """The ascending rank of every distinct value within its group; equal values share their mean rank.
+
+    One row per group and value, with the number of rows that have it (``count_col`` weighs the
+    input rows, if given). Ties collapse map-side, so only distinct values are ordered.
+    """
+    g = list(group_cols)
+    weight = F.sum(count_col) if count_col else F.count(F.lit(1))
+    counts = df.groupBy(*g, value_col).agg(weight.cast("bigint").alias("_ties"))
+    reached = running_totals(counts, [F.col(value_col).asc()], ["_ties"], g)
+    return reached.select(*g, value_col, "_ties", (F.col("_ties_cum") - (F.col("_ties") - 1) / 2).alias(rank_col))
+
+
 # Fractions of a group's rows below the candidate thresholds that one sketch gives.
 CANDIDATE_FRACTIONS = [0.25, 0.5, 0.7, 0.8, 0.9, 0.95, 0.98, 0.99, 0.995, 0.998, 0.999]
 

@@ -2,8 +2,8 @@
 
 Each ``<query>.sql`` file reads the input tables as views named after them. Shared common
 table expressions are written once: ``@CLEAN@`` expands to ``clean`` (one current valid
-record per unit) and ``@ALIGNED@`` to ``aligned`` (clean units joined to current valid
-outside scores). Tests run these in DuckDB and compare with the Spark queries.
+record per unit), ``@ALIGNED@`` to ``aligned`` (clean units joined to current valid outside
+scores) and ``@VALID@`` to the condition that a record is valid. Tests run these in DuckDB and compare with the Spark queries.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def load_sql(name: str) -> str:
     """The reference SQL of a query, with shared expressions expanded."""
     text = (_HERE / f"{name}.sql").read_text()
     return text.replace("@ALIGNED@", ALIGNED_CTE).replace("@CLEAN@", CLEAN_CTE).replace(
-        "@CURRENT@", CURRENT_CTE)
+        "@CURRENT@", CURRENT_CTE).replace("@VALID@", _VALID)
 
 
 def available() -> list[str]:

@@ -33,3 +33,19 @@ def target_under_budget(spark: SparkSession, trials: DataFrame, unit_scores: Dat
     mark_done(spark, out)
     return spark.read.parquet(f"{out}/comparison").select(
         "rank", "strategy", "n_targeted", "total_value", "total_cost", "roi")
+
+
+def spend_shared_budget(spark: SparkSession, population: DataFrame, tests: DataFrame, out: str, budget: float = 1_000.0) -> DataFrame:
+    """Write the units that one budget for all tests selects, and what each test gets of it; return the units.
+
+    ``out/per_test`` holds, per test with selected units: their number, cost and expected value.
+    """
+    policy.allocate_shared_budget(population, tests, budget).write.mode("overwrite").parquet(f"{out}/targets")
+    targets = spark.read.parquet(f"{out}/targets")
+    cost = F.col("n_units") * F.col("cost_per_unit")
+    shares = targets.groupBy("test_id").agg(F.count(F.lit(1)).alias("n_units"), F.sum("value_per_cost").alias("_worth")) \
+        .join(tests.select("test_id", "cost_per_unit"), "test_id").select(
+            "test_id", "n_units", cost.alias("cost"), (F.col("_worth") * F.col("cost_per_unit")).alias("expected_value"))
+    shares.write.mode("overwrite").parquet(f"{out}/per_test")
+    mark_done(spark, out)
+    return targets

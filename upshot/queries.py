@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upshot.operators import cleaning, diagnostics, metrics, policy, sampling, scores
+from upshot.operators import cleaning, diagnostics, metrics, monitoring, policy, sampling, scores
 from upshot.operators.features import fit_shift as _fit_shift
 from upshot.operators.features import shift_log_transform as _shift_log
 from upshot.sources import tables
@@ -25,6 +25,7 @@ LOG = logging.getLogger("upshot")
 PUBLISHED_BUDGET = 10_000.0
 PUBLISHED_COST = 0.18
 PUBLISHED_VALUE = 1.0
+SHARED_BUDGET = 1_000.0
 EFFECT_MODEL = "xlearner_v2"
 RESPONSE_MODEL = "resp_gbt_v3"
 N_BINS = 100
@@ -324,6 +325,21 @@ def roi_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
                                tables.read_table(spark, data_dir, "budget_grid"))
 
 
+def allocate_shared_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units to treat when all tests share one budget; writes units, cost and expected value per test."""
+    from upshot.plans import store, targeting
+    out = store.job_dir(spark, "shared_budget", data_dir, "trials", "unit_scores", "tests", "feature_roles")
+    return targeting.spend_shared_budget(spark, _effect_population(spark, data_dir), tables.read_table(spark, data_dir, "tests"), out, SHARED_BUDGET)
+
+
+def observed_policy_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that each targeting strategy really gained, at every budget and cost of the grid."""
+    aligned = _aligned(spark, data_dir)
+    population = aligned.where(F.col("model") == EFFECT_MODEL).withColumnRenamed("score", "tau")
+    response = aligned.where(F.col("model") == RESPONSE_MODEL).select("unit_id", F.col("score").alias("p_response"))
+    return policy.observed_policy_value(population, response, tables.read_table(spark, data_dir, "budget_grid"))
+
+
 def per_test_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effect-based targeting within each test under its own budget, cost and value."""
     return policy.per_test_policy(_effect_population(spark, data_dir),
@@ -593,8 +609,9 @@ def _record_stream(spark: SparkSession, data_dir: str, job: str, **kwargs):
     source = tables.table_path(data_dir, "trials")
     out = store.stream_dir(spark, job, source)
     stream = RecordStream(out, roles, **kwargs)
+    folder, pattern = tables.stream_source(spark, source)
     with store.job_lock(out):
-        stream.run(spark, source, glob=None)
+        stream.run(spark, folder, glob=pattern)
     return stream, roles
 
 
@@ -663,3 +680,22 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = _roles(spark, data_dir)
     return diagnostics.late_arrivals(tables.load_trials(spark, data_dir, roles),
                                      tables.read_table(spark, data_dir, "tests"))
+
+
+# --- changes over time ----------------------------------------------------------------
+
+def results_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test's effect as it was known at every Monday, before later records arrived."""
+    roles = _roles(spark, data_dir)
+    return monitoring.results_as_known(tables.load_trials(spark, data_dir, roles), roles)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test and feature: largest gap between the distributions of early and late units."""
+    units, roles = _clean(spark, data_dir)
+    return monitoring.feature_drift(units, roles)
+
+
+def rescore_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outside model: rank correlation between the superseded and current scores of its units."""
+    return monitoring.rescore_stability(tables.read_table(spark, data_dir, "unit_scores"))
