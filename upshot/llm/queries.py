@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upshot.llm.context_model import score_texts
+from upshot.llm.decontamination import find_contamination
 from upshot.llm.html_text import extract_text, fit_extractor
 from upshot.llm.packing import pack_documents
 from upshot.llm.quality import fit_line_chain, judge_quality
@@ -16,7 +17,9 @@ from upshot.llm.secrets import joined_spans, scan_secrets, span_count
 from upshot.llm.sentencepiece_codec import PieceModel, decode_ids, encode_texts
 from upshot.llm.simhash import near_duplicates
 from upshot.llm.substring_dedup import remove_repeats
+from upshot.llm.token_alignment import align_tokenizers
 from upshot.llm.vector_search import nearest
+from upshot.llm.whitening import whiten
 from upshot.session import work_path
 
 
@@ -81,3 +84,20 @@ def sentencepiece_codec(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_texts(_table(spark, data_dir, "documents"), model)
     same = decode_ids(F.col("ids"), model) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), same.alias("round_trip"), "ids")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document inside benchmark passages of ten words, and the items they come from."""
+    found = find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer cover each document."""
+    return align_tokenizers(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its 32 leading components, each scaled to variance 1."""
+    return whiten(_table(spark, data_dir, "embeddings"))

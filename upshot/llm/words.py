@@ -75,9 +75,12 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
         done += len(part)
 
 
-def find_words(texts: Texts) -> Words:
-    """Positions of all words; a word never reaches over the end of its text."""
-    inside = ~SPACE[texts.data]
+def find_words(texts: Texts, outside: np.ndarray = SPACE) -> Words:
+    """Positions of all words; a word never reaches over the end of its text.
+
+    ``outside`` marks the byte values that no word holds.
+    """
+    inside = ~outside[texts.data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
