@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upshot.operators import cleaning, diagnostics, metrics, monitoring, policy, sampling, scores
+from upshot.operators import cleaning, correlation, diagnostics, metrics, monitoring, outlines, policy, sampling, scores
 from upshot.operators.features import fit_shift as _fit_shift
 from upshot.operators.features import shift_log_transform as _shift_log
 from upshot.sources import tables
@@ -208,6 +208,18 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.feature_correlation(units, roles)
 
 
+def density_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth density outline of each feature and of the treatment probability per arm."""
+    units, roles = _clean(spark, data_dir)
+    return outlines.arm_outlines(units, tables.read_table(spark, data_dir, "unit_propensities"), roles)
+
+
+def redundant_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongly correlated pairs among the products of one, two or three features."""
+    units, roles = _clean(spark, data_dir)
+    return correlation.redundant_interactions(units, roles)
+
+
 def quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile of every clean unit for every feature, ties split by unit id."""
     units, roles = _clean(spark, data_dir)
@@ -600,6 +612,21 @@ def policy_with_learned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("strategy", "n_targeted", "total_value", "total_cost", "roi")
 
 
+def monthly_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of a monthly campaign: retrain on earlier months, target under a budget, measure real visits."""
+    from upshot.plans import campaigns, store
+    units, roles = _clean(spark, data_dir)
+    out = store.job_dir(spark, "campaigns", data_dir, "trials", "feature_roles")
+    return campaigns.monthly_campaigns(spark, units, roles, out, SHARED_BUDGET, PUBLISHED_COST)
+
+
+def tune_causal_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Causal forests of four leaf sizes compared on the validation split; the best one is saved."""
+    from upshot.plans import campaigns, store
+    prepared, roles = _prepared(spark, data_dir)
+    return campaigns.tune_causal_forest(spark, prepared, store.job_dir(spark, "tune_forest", data_dir, "trials", "feature_roles"), roles)
+
+
 # --- streaming ------------------------------------------------------------------------
 
 def _record_stream(spark: SparkSession, data_dir: str, job: str, **kwargs):
