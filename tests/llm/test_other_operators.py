@@ -1,5 +1,7 @@
 """Vector search, archive audits, page extraction and the unigram fold against plain versions."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -40,8 +42,15 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     found = {row.first_record_id for row in audit_replicas(same, archive_pages(damaged, 3)).where("first_length <> second_length").collect()}
     assert found == {7, 300}
     assert audit_replicas(same.limit(0), same.limit(0)).count() == 0
-    lost = audit_replicas(same, same.where("record_id <> 499")).where("finding = 'missing'")
-    assert lost.count() == 1
+
+
+def test_audit_locates_lost_added_and_changed_records_among_shifted_ones(spark):
+    pages = spark.range(300).select(F.when(F.col("id") > 290, None).otherwise(F.col("id")).alias("page_id"), F.lit("u").alias("url"), F.repeat((F.col("id") % 290).cast("string"), 9).alias("html"))
+    first = archive_pages(pages.unionByName(pages.where("page_id = 120")), 2)
+    second = archive_pages(pages.where("page_id is null or page_id not in (40, 200)").withColumn("html", F.when(F.col("page_id") == 77, "rot").otherwise(F.col("html"))), 2)
+    second = second.unionByName(archive_pages(spark.createDataFrame([(1000, "u", "new")], "page_id long, url string, html string"), 2))
+    found = sorted((row.finding, row.first_record_id, row.second_record_id) for row in audit_replicas(first, second).collect())
+    assert found == [("added", None, 1000), ("differs", 77, 77), ("missing", 40, None), ("missing", 120, None), ("missing", 200, None)]
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><ul><li><a href="/x">Menu</a></li></ul></nav>
@@ -89,3 +98,38 @@ def test_unigram_fold_takes_the_best_path(spark):
         found = [names[i] for i in row.ids]
         text = units[row.key].replace(" ", "▁")
         assert "".join(found) == text and sum(score[x] for x in found) == pytest.approx(best(text)[0])
+
+
+TITLE, ONE, TWO = "Title of it", "A first paragraph of text with enough words to be an article, surely, and then some more.", "Another one that follows with words about the same matter."
+STORY = f"<h1>{TITLE}</h1><p>{ONE}</p><p>{TWO}</p>"
+MENU, END = "<nav><ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li></ul></nav>", "<footer>All rights reserved</footer>"
+
+
+@pytest.fixture(scope="module")
+def extractor(spark, data_root):
+    return fit_extractor(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet"))
+
+
+def test_names_alone_neither_condemn_an_article_nor_save_comments(spark, extractor):
+    """Pages made up for this test: each holds the same story among other parts."""
+    reader = "<p>Nice post, thanks a lot for it, I liked it.</p>"
+    bodies = [
+        f"<body class='single has-sidebar'>{MENU}<article>{STORY}</article>{END}", f"<body>{MENU}<article class='post has-sidebar'>{STORY}</article>{END}",
+        f"<body><form action=/>{MENU}<article>{STORY}</article>{END}</form>", f"<body><form action=/>{MENU}<div class=content>{STORY}</div>{END}</form>",
+        f"<body>{MENU}<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>{END}",
+        f"<body>{MENU}<article>{STORY}<div class='responses'>{reader}</div></article>{END}", f"<body>{MENU}<article>{STORY}<section class=usercomments>{reader}</section></article>{END}",
+        f"<body>{MENU}<article>{STORY}</article><section id='comments'><article class='comment'>{reader}</article></section>{END}",
+        f"<body><header><h1>Site</h1><p>Its slogan</p></header>{MENU}<main>{STORY}</main><aside><p>See also this</p></aside>{END}",
+        f"<body>{MENU}<article title='x>{STORY}</article>{END}",
+    ]
+    pages = spark.createDataFrame([(i, "u", f"<html>{body}</body></html>") for i, body in enumerate(bodies)], "page_id int, url string, html string")
+    wrong = {row.page_id: row.text for row in extract_text(pages, extractor).collect() if row.text != f"{TITLE}\n{ONE}\n{TWO}"}
+    assert not wrong
+
+
+@pytest.mark.parametrize("part", ["<div></span>", "<a '", "<script ", "<svg ", "<b><i>x</li>"])
+def test_broken_pages_are_read_in_linear_time(part):
+    source = part * (1_000_000 // len(part))
+    started = time.process_time()
+    parse_page(source)
+    assert time.process_time() - started < 20

@@ -271,3 +271,9 @@ def test_empty_tables_give_empty_results(docs, scratch, tokenizer_dir):
         pack_documents(none, os.path.join(tokenizer_dir, "word_bpe_49k.json")), encode_texts(none, model),
     ]
     assert [frame.count() for frame in results] == [0] * len(results)
+
+
+def test_a_stopped_scan_is_repeated(docs, scratch):
+    from upshot.llm.secrets import rules_version
+    os.makedirs(f"{scratch}/rules={rules_version(RULES)}/_temporary/0")
+    assert scan_secrets(docs, scratch).count() == docs.count()

@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,21 +53,40 @@ AROUND = frozenset("nav header footer aside form menu dialog".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 AROUND_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer form header login menu modal nav navbar navigation newsletter notice notices pagination popup promo
-promoted related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+promoted related replies reply response responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Endings that say the same when written together with another word, as in ``usercomments``.
+AROUND_ENDINGS = tuple("comment comments sidebar navbar nav menu banner popup modal newsletter".split())
+#: First words of names such as ``has-sidebar``, which tell what an element holds or how it looks.
+MODIFIERS = frozenset("has is no not with without show hide".split())
 TAG_GROUPS = ("a", "li ul ol dl dt dd", "p", "h1 h2 h3 h4 h5 h6", "table tr td th tbody thead", "div section span", "html body", "#text")
 GROUP_OF = {tag: number for number, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 
 #: What ends an element of ``HIDDEN`` that has no end tag of its own.
 ENDS_HIDDEN = BLOCK - frozenset("br hr legend option".split())
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.I) for tag in RAW.split("|")}
-SAME_TAG = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*+>", re.I) for tag in HIDDEN}
+SAME_TAG = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for tag in HIDDEN}
+#: A tag ends at the first '>' outside quotes or with the page; a quote that never closes is an
+#: ordinary character. So every match uses up what it read, and a page is read in linear time.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+(?:>|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@lru_cache(maxsize=1 << 14)
+def named_parts(attributes: str) -> tuple[bool, bool]:
+    """Whether the attributes name an article, and whether they name surroundings."""
+    content = around = False
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = [word.lower() for word in WORD.findall(name)]
+            if words and words[0] not in MODIFIERS:
+                content |= not CONTENT_WORDS.isdisjoint(words)
+                around |= any(word in AROUND_WORDS or word.endswith(AROUND_ENDINGS) for word in words)
+    return content, around
+
+
 @dataclass
 class Page:
     """Nodes of a page in document order; node 0 is the page itself."""
@@ -73,26 +94,46 @@ class Page:
     parent: list[int] = field(default_factory=lambda: [-1])
     tag: list[str] = field(default_factory=lambda: ["#page"])
     depth: list[int] = field(default_factory=lambda: [0])
-    #: Own or inherited: inside a named article, inside named surroundings, inside a link.
-    article: list[bool] = field(default_factory=lambda: [False])
-    around: list[bool] = field(default_factory=lambda: [False])
+    #: Inside a link, and what the node's own attributes name: an article, surroundings.
     link: list[bool] = field(default_factory=lambda: [False])
-    words: list[tuple[bool, bool]] = field(default_factory=lambda: [(False, False)])
+    names: list[tuple[bool, bool]] = field(default_factory=lambda: [(False, False)])
+    #: Own or inherited, once the page is read: inside a named article, inside named surroundings.
+    article: list[bool] = field(default_factory=list)
+    around: list[bool] = field(default_factory=list)
     #: Text runs: (node, block number, raw text).
     runs: list[tuple[int, int, str]] = field(default_factory=list)
 
     def add(self, parent: int, tag: str, attributes: str = "") -> int:
-        names = {word.lower() for value in NAMES.findall(attributes) for word in WORD.findall(value)} if "=" in attributes else ()
-        content, around = not CONTENT_WORDS.isdisjoint(names), not AROUND_WORDS.isdisjoint(names)
         self.parent.append(parent)
         self.tag.append(tag)
         self.depth.append(self.depth[parent] + 1)
-        self.article.append(self.article[parent] or tag in ARTICLE)
-        self.around.append(self.around[parent] or tag in AROUND or around)
         self.link.append(self.link[parent] or tag == "a")
-        self.words.append((content or self.words[parent][0], around or self.words[parent][1]))
+        self.names.append(named_parts(attributes) if "=" in attributes else (False, False))
         return len(self.parent) - 1
 
+    def settle(self) -> None:
+        """Decide which nodes lie in named articles and in named surroundings.
+
+        A name alone does not condemn a subtree: one that holds an article, or the main heading
+        and most of the page's text, is not its surroundings. Nor is the header of an article.
+        """
+        count = len(self.parent)
+        length, holds, heading = [0] * count, [False] * count, [False] * count
+        own = [tag in ARTICLE and not names[1] for tag, names in zip(self.tag, self.names)]
+        for node, _, raw in self.runs:
+            length[node] += len(raw)
+        for node in range(count - 1, 0, -1):
+            up = self.parent[node]
+            length[up] += length[node]
+            holds[up] |= holds[node] or own[node]
+            heading[up] |= heading[node] or self.tag[node] == "h1"
+        self.article, self.around = [False] * count, [False] * count
+        for node in range(1, count):
+            up, tag = self.parent[node], self.tag[node]
+            self.article[node] = self.article[up] or own[node]
+            named = tag in AROUND and not (tag == "header" and self.article[up]) or self.names[node][1] and tag not in ("html", "body")
+            self.around[node] = self.around[up] or named and not (holds[node] or heading[node] and 2 * length[node] > length[0])
+
 
 @dataclass(frozen=True)
 class Open:
@@ -125,6 +166,15 @@ def parse_page(source: str) -> Page:
     """
     page, stack, block, at = Page(), [Open("#page", 0)], 0, 0
     closed: dict[str, set[int]] = {}
+    opened: Counter[str] = Counter()
+
+    def push(element: Open) -> None:
+        stack.append(element)
+        opened[element.tag] += 1
+
+    def close(place: int) -> None:
+        opened.subtract(x.tag for x in stack[place:])
+        del stack[place:]
 
     def text(raw: str) -> None:
         if stack[-1].node is None:
@@ -139,7 +189,7 @@ def parse_page(source: str) -> Page:
         at = token.end()
         empty = source[at - 2] == "/"
         if token[1]:
-            if not (empty and any(x.tag == "svg" for x in stack)):
+            if not (empty and opened["svg"]):
                 end = RAW_END[token[1].lower()].search(source, at)
                 at = end.end() if end else len(source)
             continue
@@ -148,38 +198,39 @@ def parse_page(source: str) -> Page:
         tag = token[3].lower()
         if token[2]:
             shown = stack[-1].node is not None
-            for place in range(len(stack) - 1, 0, -1):
+            for place in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[place].tag == tag:
                     shown = stack[place].node is not None
-                    del stack[place:]
+                    close(place)
                     break
             block += shown and tag in BLOCK
             continue
         while stack[-1].loose and (tag in ENDS_HIDDEN or tag in ("button", "select")):
-            stack.pop()
+            close(len(stack) - 1)
         if stack[-1].node is None:
             if tag not in VOID and not empty:
-                stack.append(Open(tag, None, stack[-1].loose))
+                push(Open(tag, None, stack[-1].loose))
             continue
         if tag in HIDDEN:
             if tag not in closed:
                 closed[tag] = closed_elements(source, tag)
             whole = token.start() in closed[tag]
             if whole or not empty:
-                stack.append(Open(tag, None, not whole))
+                push(Open(tag, None, not whole))
             continue
         block += tag in BLOCK
         closes = CLOSES.get(tag, ())
-        for place in range(len(stack) - 1, 0, -1) if closes else ():
+        for place in range(len(stack) - 1, 0, -1) if any(opened[x] for x in closes) else ():
             if stack[place].tag in closes:
-                del stack[place:]
+                close(place)
                 break
             if stack[place].tag in SCOPES:
                 break
         node = page.add(stack[-1].node, tag, token[4])
         if tag not in VOID:
-            stack.append(Open(tag, node))
+            push(Open(tag, node))
     text(source[at:])
+    page.settle()
     return page
 
 
@@ -203,8 +254,8 @@ def node_features(page: Page, named: bool = True) -> np.ndarray:
     parent = np.maximum(page.parent, 0)
     length, links, below, paragraphs, children = (np.array(x, float) for x in (length, links, below, paragraphs, children))
     group = np.array([GROUP_OF.get(tag, -1) for tag in page.tag])
-    words = np.array(page.words, float)
-    names = [np.array(page.article, float), np.array(page.around, float), words[:, 0], words[:, 1]]
+    words = np.array(page.names, float)
+    names = [np.array(page.article, float), np.array(page.around, float), words[:, 0], words[:, 1] * (np.array(page.around) > 0)]
     columns = [
         np.log1p(length), length / (below + 1), links / np.maximum(length, 1), length / max(length[0], 1), length / np.maximum(length[parent], 1),
         np.log1p(length[parent]), links[parent] / np.maximum(length[parent], 1), np.log1p(paragraphs), np.log1p(paragraphs[parent]),

@@ -95,18 +95,20 @@ def scan_secrets(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     scan that was stopped half-way is repeated by the next one.
     """
     spark, ledger = versions.sparkSession, f"{ledger_path.rstrip('/')}/rules={rules_version(rules)}"
+    # With a declared schema, a ledger that a stopped scan left without files reads as an empty one.
+    seen = spark.read.schema(f"blob binary, spans {SPANS}")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = versions.select(F.col(id_col).alias("id"), text.alias("text"), F.unhex(F.sha2(text, 256)).alias("blob"))
     possible = reduce(Column.__or__, (F.col("text").rlike(("(?i)" if rule.any_case else "") + rule.pattern) for rule in rules))
     unseen = texts.groupBy("blob").agg(F.min("id").alias("holder"), F.bool_or(possible).alias("possible"))
     if path_exists(spark, ledger):
-        unseen = unseen.join(spark.read.parquet(ledger).select("blob"), "blob", "left_anti")
+        unseen = unseen.join(seen.parquet(ledger).select("blob"), "blob", "left_anti")
     unseen = materialize(unseen)
     holders = unseen.where("possible").select("holder", F.col("blob").alias("new"))
     new = texts.where(possible).join(holders, F.col("id").eqNullSafe(F.col("holder")) & (F.col("blob") == F.col("new")))
     clean = unseen.where("not possible").select("blob", F.array().cast(SPANS).alias("spans"))
     _scan(new, rules).unionByName(clean).write.mode("append").parquet(ledger)
-    found = spark.read.parquet(ledger).where(F.size("spans") > 0).dropDuplicates(["blob"])
+    found = seen.parquet(ledger).where(F.size("spans") > 0).dropDuplicates(["blob"])
     spans = F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
     return texts.select("id", "blob").join(found, "blob", "left").select(F.col("id").alias(id_col), "blob", spans)
 

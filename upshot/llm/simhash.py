@@ -123,8 +123,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id",
     """
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256))
     row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"))
-    keyed = docs.withColumn("_row", row)
-    kept = near_duplicates(keyed, shingle, "_row", text_col).select(F.col("component_id").alias("_kept")).distinct()
-    first = Window.partitionBy("_kept").orderBy("_kept")
-    one = keyed.join(kept, F.col("_row") == F.col("_kept")).withColumn("_copy", F.row_number().over(first)).where("_copy = 1")
-    return one.select(*docs.columns)
+    # All columns travel in one, so that none of them can clash with those added here.
+    keyed = docs.select(F.struct("*").alias("columns"), row.alias("row"), F.col(text_col).alias("text"))
+    kept = near_duplicates(keyed, shingle, "row", "text").select(F.col("component_id").alias("kept")).distinct()
+    first = Window.partitionBy("kept").orderBy("kept")
+    one = keyed.join(kept, F.col("row") == F.col("kept")).withColumn("copy", F.row_number().over(first)).where("copy = 1")
+    return one.select("columns.*")

@@ -4,11 +4,11 @@ An archive is a sequence of WARC records at ascending offsets. Its hash tree has
 SHA-256 digests as leaves; each node above hashes an ordered range of ``FANOUT`` nodes with
 the offsets it spans. The audit compares the roots of both replicas and goes down only into
 branches that differ, so sound archives cost one comparison and a damaged record is found
-along a single path.
+along a single path. A record that one replica lacks shifts all behind it, so the records of
+differing branches are matched by id and digest, not by place: only the lost one is reported.
 
-Null URLs and bodies count as empty. Repeated pages are records of their own. A record that
-one replica lacks shifts the ones behind it, which are then reported with it. Two empty
-tables give an empty report.
+Null URLs and bodies count as empty. Repeated pages are records of their own. Two empty tables
+give an empty report.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def warc_record(record_id: Column, url: Column, body: Column, date: str = "1970-
 
 def archive_pages(pages: DataFrame, archives: int, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
     """``archive``, ``record_id`` and the bytes ``record`` of every page."""
-    archive = F.pmod(F.xxhash64(id_col), F.lit(archives))
+    archive = F.pmod(F.xxhash64(id_col, url_col), F.lit(archives))
     return pages.select(archive.alias("archive"), F.col(id_col).alias("record_id"), warc_record(F.col(id_col), F.col(url_col), F.col(body_col)).alias("record"))
 
 
@@ -79,16 +79,36 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
             tree.append(_parents(tree[-1]))
     suspects: DataFrame | None = None
     for level in reversed(range(height)):
-        names = ["digest", "offset", "length"] + (["record_id"] if level == 0 else [])
         sides = []
-        for side, tree in zip(("first", "second"), trees, strict=True):
+        for tree in trees:
             nodes = tree[level]
             if suspects is not None:
                 branch = suspects.select("archive", F.col("node").alias("branch"))
                 nodes = nodes.withColumn("branch", F.floor(F.col("node") / FANOUT)).join(branch, ["archive", "branch"], "left_semi")
-            sides.append(nodes.select("archive", "node", *(F.col(x).alias(f"{side}_{x}") for x in names)))
-        both = reduce(lambda a, b: a.join(b, ["archive", "node"], "full"), sides)
-        suspects = both.where(~F.col("first_digest").eqNullSafe(F.col("second_digest")))
-    kind = F.when(F.col("second_digest").isNull(), "missing").when(F.col("first_digest").isNull(), "added").otherwise("differs")
+            sides.append(nodes)
+        if level:
+            digests = [nodes.select("archive", "node", F.col("digest").alias(side)) for side, nodes in zip(("first", "second"), sides)]
+            suspects = digests[0].join(digests[1], ["archive", "node"], "full").where(~F.col("first").eqNullSafe(F.col("second")))
+    return _unmatched(*sides)
+
+
+def _unmatched(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Records without an equal one on the other side, beside the other version of the same id."""
+    fields = ("record_id", "offset", "length", "digest", "node")
+
+    def pair(a: DataFrame, b: DataFrame, *keys: str) -> DataFrame:
+        """Both sides joined by archive, keys and place among the records that share them."""
+        sides = []
+        for side, nodes in (("first", a), ("second", b)):
+            copy = F.row_number().over(Window.partitionBy("archive", *keys).orderBy("node"))
+            sides.append(nodes.select(F.col("archive").alias(f"{side}_archive"), *(F.col(x).alias(f"{side}_{x}") for x in fields), copy.alias(f"{side}_copy")))
+        same = (F.col(f"first_{x}").eqNullSafe(F.col(f"second_{x}")) for x in ("archive", *keys, "copy"))
+        return sides[0].join(sides[1], reduce(Column.__and__, same), "full")
+
+    equal = materialize(pair(first, second, "record_id", "digest").where("first_archive is null or second_archive is null"))
+    left = [equal.where(f"{side}_archive is not null").select(F.col(f"{side}_archive").alias("archive"), *(F.col(f"{side}_{x}").alias(x) for x in fields)) for side in ("first", "second")]
+    kind = F.when(F.col("second_archive").isNull(), "missing").when(F.col("first_archive").isNull(), "added").otherwise("differs")
     digests = [F.lower(F.hex(f"{side}_digest")).alias(f"{side}_sha256") for side in ("first", "second")]
-    return suspects.select("archive", F.col("node").alias("record"), kind.alias("finding"), *(f"{side}_{x}" for side in ("first", "second") for x in ("record_id", "offset", "length")), *digests)
+    return pair(*left, "record_id").select(
+        F.coalesce("first_archive", "second_archive").alias("archive"), F.coalesce("first_node", "second_node").alias("record"), kind.alias("finding"),
+        *(f"{side}_{x}" for side in ("first", "second") for x in ("record_id", "offset", "length")), *digests)
