@@ -3,6 +3,10 @@
 Each stage reads the documents that its predecessor kept and returns a table that is written
 to the shared checkpoint folder before the next stage starts, so a lost executor costs a
 stage at most.
+
+Documents need the columns ``doc_id`` and ``text``; others pass through under any name, and
+``n_chars`` follows the text where there is one. Null and empty texts fail the quality rules. Equal
+rows are near duplicates, of which one stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -45,14 +49,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with every secret replaced by a mark."""
+    """Documents with every secret replaced by a mark.
+
+    Null texts stay null, and each of several equal rows is redacted.
+    """
     found = scan_secrets(docs, work_path(spark, "secret-ledger", uuid.uuid4().hex)).where(F.size("spans") > 0)
-    spans = found.dropDuplicates(["doc_id", "blob"]).select(F.col("doc_id").alias("_id"), F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.unhex(F.sha2("text", 256)) == F.col("_blob"))
-    text = redact(F.col("text"), F.col("_spans"))
-    changed = docs.join(spans, same, "left").withColumn("text", F.when(F.col("_spans").isNotNull(), text).otherwise(F.col("text")))
-    length = F.when(F.col("_spans").isNotNull(), F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return changed.withColumn("n_chars", length).select(*docs.columns)
+    spans = found.dropDuplicates(["doc_id", "blob"]).select("doc_id", "blob", "spans")
+    # All columns travel in one, so that none of them can clash with those of the scan.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.unhex(F.sha2("row.text", 256)) == F.col("blob"))
+    text = redact(F.col("row.text"), F.col("spans"))
+    redacted = {"text": text, "n_chars": F.char_length(text).cast("bigint")}
+    columns = [F.when(F.col("spans").isNotNull(), redacted[c]).otherwise(F.col("row")[c]).alias(c) if c in redacted else F.col("row")[c].alias(c) for c in docs.columns]
+    return rows.join(spans, same, "left").select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
