@@ -248,6 +248,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     pair = _last_two(F.col("key"))
     strings = _weigh(counts.where("key >= 0").withColumn("pair", pair))
     model = strings.unionByName(words.select("owner", "key", F.col("n").cast("double").alias("value")))
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, train_tokens bigint, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double"
     texts = exchange.deal(texts, keys, "id", "text")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +263,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     norm = np.log10(tokens + SMOOTHING * (kinds + 1))
 
-    def score(rows: pa.Table, got: list[bytes]) -> pa.Table:
+    def score(_: int, rows: pa.Table, got: list[bytes]) -> pa.Table:
         known, values = exchange.read_values(got)
         out: dict[str, list[np.ndarray]] = {x: [] for x in ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")}
         for part in slices(rows.column("text")):
@@ -280,7 +281,6 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return pa.table({"id": rows.column("id"), "held_out": rows.column("held_out"), "train_tokens": np.full(len(rows), tokens), **columns})
 
     answers = exchange.ask_table(texts.mapInArrow(ask, exchange.PACKETS), model)
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, train_tokens bigint, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double"
     scored = exchange.join_answers(texts, answers, score, schema)
     return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 

@@ -34,13 +34,34 @@ def partition_keys(spark: SparkSession) -> list[int]:
 
 
 def deal(texts: DataFrame, keys: list[int], *by: str) -> DataFrame:
-    """Rows with the key ``chunk`` of their group, one group in each partition.
+    """Packed rows with the key ``chunk`` of their group, one group in each partition.
 
-    Dealing by the text as well as the id spreads rows that share an id or have none.
+    Dealing by the text as well as the id spreads rows that share an id or have none. The rows
+    that a task has for a group travel together, compressed, which takes much less disk than
+    single texts do; :func:`by_chunk` and :func:`join_answers` unpack them.
     """
-    slot = F.pmod(F.xxhash64(*by), F.lit(len(keys))).cast("int")
-    chunk = F.element_at(F.lit(np.array(keys, np.int64)), slot + 1)
-    return texts.withColumn("chunk", chunk).repartition(len(keys), "chunk")
+    slot = F.pmod(F.xxhash64(*by), F.lit(len(keys)))
+
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            order = np.argsort(slots, kind="stable")
+            cuts = np.searchsorted(slots[order], np.arange(len(keys) + 1))
+            for own in np.flatnonzero(np.diff(cuts)):
+                rows = batch.take(pa.array(order[cuts[own] : cuts[own + 1]])).drop_columns(["slot"])
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                    writer.write_batch(rows)
+                yield pa.RecordBatch.from_pydict({"chunk": [keys[own]], "rows": [sink.getvalue().to_pybytes()]})
+
+    return texts.withColumn("slot", slot.cast("bigint")).mapInArrow(pack_rows, "chunk bigint, rows binary").repartition(len(keys), "chunk")
+
+
+def unpack_rows(packed: pa.ChunkedArray | pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows behind packed ones, a batch for each."""
+    for rows in packed:
+        yield from pa.ipc.open_stream(rows.as_buffer())
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -95,17 +116,16 @@ def at_owners(sent: DataFrame, keys: list[int], answer: Callable[[list[int], lis
 def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Batches of dealt rows with their group's key; a partition holds one group."""
     for batch in batches:
-        keys = batch.column("chunk")
-        for key in keys.unique().to_pylist():
-            rows = pa.compute.equal(keys, key)
-            yield key, batch if pa.compute.all(rows).as_py() else batch.filter(rows)
+        for key, rows in zip(batch.column("chunk").to_pylist(), batch.column("rows")):
+            for part in pa.ipc.open_stream(rows.as_buffer()):
+                yield key, part
 
 
-def join_answers(texts: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, list[bytes]], pa.Table], schema: StructType | str) -> DataFrame:
-    """Run ``finish`` on each group's rows together with the answers it got."""
+def join_answers(texts: DataFrame, answers: DataFrame, finish: Callable[[int, pa.Table, list[bytes]], pa.Table], schema: StructType | str) -> DataFrame:
+    """Run ``finish`` on each group's key and rows together with the answers it got."""
 
-    def run(rows: pa.Table, got: pa.Table) -> pa.Table:
-        return finish(rows, got.column("payload").to_pylist())
+    def run(packed: pa.Table, got: pa.Table) -> pa.Table:
+        return finish(packed.column("chunk")[0].as_py(), pa.Table.from_batches(unpack_rows(packed.column("rows"))), got.column("payload").to_pylist())
 
     return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
 

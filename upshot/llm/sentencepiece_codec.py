@@ -184,6 +184,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     keys, joined = exchange.partition_keys(docs.sparkSession), joined_bytes(model)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     units = materialize(encode_units(_distinct_units(texts, keys, joined), model))
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, text string, ids array<int>"
     texts = exchange.deal(texts, keys, "id", "text")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +209,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
             payloads.append(b"".join(len(x).to_bytes(8, "little") + x for x in parts))
         return pa.table([asked.column("owner"), asked.column("chunk"), pa.array(payloads, pa.binary())], schema=exchange.PACKET_TYPE)
 
-    def finish(rows: pa.Table, got: list[bytes]) -> pa.Table:
+    def finish(_: int, rows: pa.Table, got: list[bytes]) -> pa.Table:
         known, sizes, flat = [], [], []
         for payload in got:
             for into in (known, sizes, flat):
@@ -233,7 +234,6 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
 
     asked = texts.mapInArrow(ask, exchange.PACKETS)
     answers = asked.groupBy("owner").cogroup(units.groupBy("owner")).applyInArrow(answer, exchange.PACKETS)
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, text string, ids array<int>"
     return exchange.join_answers(texts, answers, finish, schema).withColumnsRenamed({"id": id_col, "text": text_col})
 
 

@@ -61,6 +61,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     parts, block = len(keys), (window + 1) // 2
     more = F.struct(*keep) if keep else F.lit(None).cast("int")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), more.alias("kept_columns"))
+    counts = StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string, kept_sha256 string").fields
+    schema = StructType([texts.schema["id"], *counts, texts.schema["kept_columns"]])
     texts = exchange.deal(texts, keys, "id", "text")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +98,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
             if len(own):
                 yield chunk, exchange.pack(own | slot)
 
-    def extend(rows: pa.Table, got: list[bytes]) -> pa.Table:
+    def extend(chunk: int, rows: pa.Table, got: list[bytes]) -> pa.Table:
         hits = np.sort(np.concatenate([exchange.unpack(x) for x in got] or [np.zeros(0, np.uint64)]))
         found = [np.zeros(0, np.uint64)]
         for part in slices(rows.column("text")) if len(hits) else ():
@@ -113,7 +115,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
         starts = _groups(values)
         several = np.diff(np.append(starts, len(values))) > 1
         values = values[starts] & ~ONE | several
-        sent = list(exchange.send(rows.column("chunk")[0].as_py(), values, keys, lambda x: exchange.pack(values[x]))) if len(values) else []
+        sent = list(exchange.send(chunk, values, keys, lambda x: exchange.pack(values[x]))) if len(values) else []
         return pa.Table.from_batches(sent, exchange.PACKET_TYPE)
 
     def repeats(chunks: list[int], payloads: list[bytes]) -> Iterator[tuple[int, bytes]]:
@@ -128,7 +130,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
             if len(own):
                 yield chunk, exchange.pack(own)
 
-    def cut(rows: pa.Table, got: list[bytes]) -> pa.Table:
+    def cut(_: int, rows: pa.Table, got: list[bytes]) -> pa.Table:
         repeated = np.sort(np.concatenate([exchange.unpack(x) for x in got] or [np.zeros(0, np.uint64)]))
         counts, removed, kept, digests = [], [], [], []
         for part in slices(rows.column("text")):
@@ -161,8 +163,6 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     hits = exchange.at_owners(texts.mapInArrow(probe, exchange.PACKETS), keys, anchors)
     full = exchange.join_answers(texts, hits, extend, exchange.PACKETS)
     repeated = exchange.at_owners(full, keys, repeats)
-    counts = StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string, kept_sha256 string").fields
-    schema = StructType([texts.schema["id"], *counts, texts.schema["kept_columns"]])
     out = exchange.join_answers(texts, repeated, cut, schema).withColumnRenamed("id", id_col)
     return out if keep else out.drop("kept_columns")
 
