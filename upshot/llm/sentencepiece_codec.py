@@ -202,33 +202,37 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
         known, ids = known[order], rows.column("ids").combine_chunks().take(pa.array(order))
         payloads = []
         for payload in asked.column("payload").to_pylist():
-            found = ids.take(pa.array(np.searchsorted(known, exchange.unpack(payload))))
+            wanted = exchange.unpack(payload)
+            found = ids.take(pa.array(np.searchsorted(known, wanted)))
             sizes = np.diff(found.offsets.to_numpy())
             flat = found.flatten().to_numpy().astype(np.uint64)
-            parts = [payload, exchange.pack(np.cumsum(sizes, dtype=np.uint64)), exchange.pack(np.cumsum(flat, dtype=np.uint64))]
-            payloads.append(b"".join(len(x).to_bytes(8, "little") + x for x in parts))
+            parts = [exchange.pack(np.cumsum(x, dtype=np.uint64)) for x in (sizes, flat)]
+            payloads.append(wanted[:1].tobytes() + b"".join(len(x).to_bytes(8, "little") + x for x in parts))
         return pa.table([asked.column("owner"), asked.column("chunk"), pa.array(payloads, pa.binary())], schema=exchange.PACKET_TYPE)
 
     def finish(_: int, rows: pa.Table, got: list[bytes]) -> pa.Table:
-        known, sizes, flat = [], [], []
-        for payload in got:
-            for into in (known, sizes, flat):
+        # Owners answer in the order of the hashes asked, so a group's own sorted hashes name the answers.
+        sizes, flat = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for payload in sorted(got, key=lambda x: int.from_bytes(x[:8], "little")):
+            payload = payload[8:]
+            for into in (sizes, flat):
                 size = int.from_bytes(payload[:8], "little")
-                into.append(exchange.unpack(payload[8 : 8 + size]))
+                into.append(np.diff(exchange.unpack(payload[8 : 8 + size]), prepend=np.uint64(0)))
                 payload = payload[8 + size :]
-        every = np.concatenate([*known, np.zeros(0, np.uint64)])
-        sizes = np.concatenate([*(np.diff(x, prepend=np.uint64(0)) for x in sizes), np.zeros(0, np.uint64)]).astype(np.int64)
-        ids = np.concatenate([*(np.diff(x, prepend=np.uint64(0)) for x in flat), np.zeros(0, np.uint64)]).astype(np.int32)
-        begin, order = np.cumsum(sizes) - sizes, np.argsort(every)
-        out = []
+        sizes, ids = np.concatenate(sizes).astype(np.int64), np.concatenate(flat).astype(np.int32)
+        begin, read = np.cumsum(sizes) - sizes, []
         for part in slices(rows.column("text")):
             data, units = find_units(part, joined)
             codes, distinct = pd.factorize(word_hashes(data, units))
-            at = order[np.searchsorted(every[order], distinct)][codes]
+            read.append((units.firsts, codes.astype(np.int32), distinct))
+        every = np.unique(np.concatenate([np.zeros(0, np.uint64), *(distinct for *_, distinct in read)]))
+        out = []
+        for firsts, codes, distinct in read:
+            at = np.searchsorted(every, distinct)[codes]
             many = sizes[at]
             ends = np.cumsum(many)
             inner = np.arange(int(many.sum())) - np.repeat(ends - many, many)
-            bounds = np.concatenate([[0], ends])[units.firsts].astype(np.int32)
+            bounds = np.concatenate([[0], ends])[firsts].astype(np.int32)
             out.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids[np.repeat(begin[at], many) + inner])))
         return pa.table({"id": rows.column("id"), "text": rows.column("text"), "ids": pa.chunked_array(out, pa.list_(pa.int32()))})
 
