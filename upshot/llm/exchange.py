@@ -1,6 +1,6 @@
 """Ask a distributed index about millions of hashes without a row for each of them.
 
-Texts are dealt once into one group for each shuffle partition. Each group sends its
+Texts are dealt once into groups, as many as their bytes call for. Each group sends its
 distinct hashes, sorted and delta-coded, to the partitions that own them; the owners see
 every group that holds a hash and answer the groups, which read their texts again from the
 same shuffle files. A hash that occurs in a third of all texts costs its owner one entry
@@ -18,12 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PACKETS = "owner bigint, chunk bigint, payload binary"
+GROUP_BYTES, LEAST_BYTES = 1 << 24, 1 << 22
 PACKET_TYPE = pa.schema([("owner", pa.int64()), ("chunk", pa.int64()), ("payload", pa.binary())])
 
 
-def partition_keys(spark: SparkSession) -> list[int]:
-    """One key for each shuffle partition that hashes to it, so that groups are dealt evenly."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def sized_keys(texts: DataFrame, text_col: str = "text") -> list[int]:
+    """Keys for as many groups as keep each near ``GROUP_BYTES`` of text, however large the table.
+
+    Few large groups ask for far fewer hashes than many small ones. A small table still gets a
+    group for each core, if that leaves them ``LEAST_BYTES``.
+    """
+    size = texts.agg(F.sum(F.octet_length(text_col).cast("bigint"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return partition_keys(texts.sparkSession, max(-(-size // GROUP_BYTES), min(cores, -(-size // LEAST_BYTES)), 1))
+
+
+def partition_keys(spark: SparkSession, parts: int | None = None) -> list[int]:
+    """One key for each of ``parts`` partitions (as many as a shuffle makes, if not given) that
+    hashes to it, so that groups are dealt evenly."""
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys: dict[int, int] = {}
     span = 16 * parts + 64
     while len(keys) < parts:
@@ -89,24 +102,46 @@ def packets(columns: dict[str, list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns, schema=PACKET_TYPE)
 
 
-def send(chunk: int, hashes: np.ndarray, keys: list[int], coded: Callable[[slice], bytes]) -> Iterator[pa.RecordBatch]:
-    """Packets of sorted ``hashes`` for their owners; ``coded`` makes the payload of a slice."""
-    cuts = np.searchsorted(owners(hashes, len(keys)), np.arange(len(keys) + 1))
+def squeeze(payload: bytes) -> bytes:
+    """A compressed payload behind its size."""
+    return len(payload).to_bytes(8, "little") + pa.compress(payload, codec="zstd", asbytes=True)
+
+
+def expand(payload: bytes) -> bytes:
+    """Inverse of :func:`squeeze`."""
+    return pa.decompress(payload[8:], int.from_bytes(payload[:8], "little"), codec="zstd", asbytes=True)
+
+
+def send(chunk: int, hashes: np.ndarray, keys: list[int], coded: Callable[[slice], bytes], together: int = 64) -> Iterator[pa.RecordBatch]:
+    """Packets of sorted ``hashes`` for their owners; ``coded`` makes the payload of a slice.
+
+    Hashes with equal first ``together`` bits go to one owner.
+    """
+    drop = np.uint64(64 - together)
+    cuts = np.searchsorted(owners(hashes >> drop << drop, len(keys)), np.arange(len(keys) + 1))
     for slot in np.flatnonzero(np.diff(cuts)):
         payload = coded(slice(cuts[slot], cuts[slot + 1]))
         yield packets({"owner": [keys[slot]], "chunk": [chunk], "payload": [payload]})
 
 
+def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[bytes]]]:
+    """Chunks and payloads sent to each owner of a partition, which mostly holds one."""
+    sent: dict[int, tuple[list[int], list[bytes]]] = {}
+    for batch in batches:
+        for owner, chunk, payload in zip(*(batch.column(x).to_pylist() for x in ("owner", "chunk", "payload")), strict=True):
+            chunks, payloads = sent.setdefault(owner, ([], []))
+            chunks.append(chunk)
+            payloads.append(payload)
+    while sent:
+        owner, (chunks, payloads) = sent.popitem()
+        yield owner, chunks, payloads
+
+
 def at_owners(sent: DataFrame, keys: list[int], answer: Callable[[list[int], list[bytes]], Iterable[tuple[int, bytes]]]) -> DataFrame:
     """Each owner's answers, as packets for the groups that asked it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks: list[int] = []
-        payloads: list[bytes] = []
-        for batch in batches:
-            chunks += batch.column("chunk").to_pylist()
-            payloads += batch.column("payload").to_pylist()
-        if chunks:
+        for _, chunks, payloads in by_owner(batches):
             for chunk, payload in answer(chunks, payloads):
                 yield packets({"owner": [0], "chunk": [chunk], "payload": [payload]})
 
@@ -140,36 +175,3 @@ def unpack_both(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Inverse of :func:`pack_both`."""
     size = int.from_bytes(payload[:8], "little")
     return unpack(payload[8 : 8 + size]), np.diff(unpack(payload[8 + size :]), prepend=np.uint64(0))
-
-
-def ask_table(asked: DataFrame, table: DataFrame) -> DataFrame:
-    """Values of the asked keys from ``table`` (``owner``, ``key``, ``value``), for each group.
-
-    Every asked key must be in the table.
-    """
-
-    def run(packets_in: pa.Table, rows: pa.Table) -> pa.Table:
-        if not len(packets_in):
-            return pa.Table.from_batches([], PACKET_TYPE)
-        keys = rows.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, values = keys[order], rows.column("value").to_numpy()[order].astype(np.float32)
-        payloads = []
-        for payload in packets_in.column("payload").to_pylist():
-            found = values[np.searchsorted(keys, unpack(payload))]
-            payloads.append(len(payload).to_bytes(8, "little") + payload + found.tobytes())
-        return pa.table([packets_in.column("owner"), packets_in.column("chunk"), pa.array(payloads, pa.binary())], schema=PACKET_TYPE)
-
-    return asked.groupBy("owner").cogroup(table.groupBy("owner")).applyInArrow(run, PACKETS)
-
-
-def read_values(payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All answered keys in order, with their values."""
-    keys, values = [np.zeros(0, np.uint64)], [np.zeros(0, np.float32)]
-    for payload in payloads:
-        size = 8 + int.from_bytes(payload[:8], "little")
-        keys.append(unpack(payload[8:size]))
-        values.append(np.frombuffer(payload, np.float32, offset=size))
-    every = np.concatenate(keys)
-    order = np.argsort(every)
-    return every[order], np.concatenate(values)[order].astype(float)
