@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["trials", "unit_scores", "tests", "budget_grid", "feature_roles", "orders", "customer"]
+TABLES = ["trials", "unit_scores", "unit_propensities", "tests", "budget_grid", "feature_roles", "orders", "customer"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upshot.operators import cleaning, correlation, diagnostics, metrics, monitoring, outlines, policy, sampling, scores
+from upshot.operators import cleaning, correlation, diagnostics, effects, metrics, monitoring, outlines, policy, sampling, scores
 from upshot.operators.features import fit_shift as _fit_shift
 from upshot.operators.features import shift_log_transform as _shift_log
 from upshot.sources import tables
@@ -258,6 +258,23 @@ def uplift_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.uplift_calibration(_aligned(spark, data_dir))
 
 
+def score_decile_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and observed uplift in each tenth of each model's ranking."""
+    return effects.score_decile_uplift(_aligned(spark, data_dir))
+
+
+def adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test's effect on visits before and after removing what the features explain."""
+    units, roles = _clean(spark, data_dir)
+    return effects.adjusted_effects(units, roles)
+
+
+def reweighted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test's overlap of treatment probabilities, and its effect corrected for them."""
+    units, roles = _clean(spark, data_dir)
+    return effects.reweighted_effects(units, tables.read_table(spark, data_dir, "unit_propensities"), roles)
+
+
 # --- ranking metrics ------------------------------------------------------------------
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
