@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from upshot.learners import CausalForest, SLearner, TLearner, XLearner
-from upshot.learners.base import load_model
+from upshot.learners.base import load_model, training_frame, training_partitions
 from upshot.learners.forest import dml_residuals
 
 
@@ -86,3 +86,12 @@ def test_saved_model_scores_identically(spark, planted, scratch, make):
     loaded = load_model(f"{scratch}/m", spark.newSession())
     after = {r["unit_id"]: r["tau"] for r in loaded.transform(planted).select("unit_id", "tau").collect()}
     assert before == after
+
+
+def test_training_partitions_grow_slower_than_the_rows(spark):
+    frames = [training_frame(spark.range(n).withColumnRenamed("id", "unit_id"), "unit_id") for n in (5, 30_000, 600_000)]
+    assert [frame.rdd.getNumPartitions() for frame in frames] == [1, 3, 24]
+    assert [frame.count() for frame in frames] == [5, 30_000, 600_000]
+    for frame in frames:
+        frame.unpersist()
+    assert [training_partitions(n) for n in (24_000_000, 24_000_001, 75_000_000)] == [24, 48, 96]
