@@ -83,3 +83,13 @@ def test_streamed_scores_equal_batch_scores(spark, trials, scratch):
     streamed = {r["unit_id"]: r["tau"] for r in s.scores(spark).collect()}
     batch = {r["unit_id"]: r["tau"] for r in model.transform(clean).select("unit_id", "tau").collect()}
     assert streamed == batch
+
+
+def test_only_a_log_of_several_batches_is_shuffled(spark, trials, scratch):
+    stream = RecordStream(f"{scratch}/out")
+    for batch, exchanged in enumerate((False, True)):
+        arrived = trials.where(f"unit_id % 2 <= {batch}")
+        stream.process(arrived, batch)
+        current = stream.clean(spark)
+        assert ("Exchange" in current._jdf.queryExecution().executedPlan().toString()) == exchanged
+        assert_same_rows(spark_to_pandas(current), spark_to_pandas(cleaning.clean_trials(arrived)))

@@ -151,8 +151,13 @@ class RecordStream:
     # readers of the maintained tables
 
     def records(self, spark: SparkSession) -> DataFrame:
-        """The current record of every unit, with the reason if it is invalid."""
-        return self._first(spark.read.parquet(self.log_path), F.col(BATCH).desc()).drop(BATCH)
+        """The current record of every unit, with the reason if it is invalid.
+
+        A batch holds a unit once, so only a log of several batches is shuffled by unit.
+        """
+        log = spark.read.parquet(self.log_path)
+        batches = {path.rsplit("/", 2)[1] for path in log.inputFiles()}
+        return (self._first(log, F.col(BATCH).desc()) if len(batches) > 1 else log).drop(BATCH)
 
     def clean(self, spark: SparkSession) -> DataFrame:
         """The maintained clean table: current valid records."""
