@@ -5,11 +5,14 @@ adds an effect that grows with f0 from nothing to 0.6. Few boosting rounds keep
 quick.
 """
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from upshot.learners import CausalForest, SLearner, TLearner, XLearner
-from upshot.learners.base import load_model, training_frame, training_partitions
+from upshot.learners import forest
+from upshot.learners.base import forest_partitions, load_model, training_frame, training_partitions
 from upshot.learners.forest import dml_residuals
 
 
@@ -95,3 +98,20 @@ def test_training_partitions_grow_slower_than_the_rows(spark):
     for frame in frames:
         frame.unpersist()
     assert [training_partitions(n) for n in (24_000_000, 24_000_001, 75_000_000)] == [24, 48, 96]
+
+
+def test_forests_of_a_large_frame_are_fitted_one_by_one(spark, monkeypatch):
+    frame = spark.range(20)
+    running, most = [], []
+
+    def fit():
+        running.append(1)
+        most.append(len(running))
+        time.sleep(0.2)
+        running.pop()
+        return len(most)
+
+    monkeypatch.setattr(forest, "SIDE_BY_SIDE_ROWS", 19)
+    assert forest.fit_forests(frame, {"a": fit, "b": fit, "c": fit}) == {"a": 1, "b": 2, "c": 3}
+    assert max(most) == 1
+    assert [forest_partitions(n) for n in (5, 125_000, 1_250_000, 12_500_000, 75_000_000)] == [1, 13, 12, 12, 48]
