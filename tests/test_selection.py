@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from upshot.operators import diagnostics, metrics
+from upshot.operators import diagnostics, metrics, ranking
 from upshot.sources.schemas import Roles
 
 
@@ -46,3 +46,20 @@ def test_buckets_and_quartiles_match_a_plain_sort(spark, rows):
         at = 0.75 * (len(values) - 1)
         low, high = values[math.floor(at)], values[math.ceil(at)]
         assert row.n == len(values) and row.q3 == pytest.approx(low + (at - math.floor(at)) * (high - low))
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_boundaries_inside_tied_blocks(spark, id_type):
+    frame = spark.range(1, 1001).selectExpr(f"cast((id * 7919) % 1009 as {id_type}) as unit_id", "if(id < 900, 1.5, 2.5) as f0")
+    ordered = sorted((row.f0, row.unit_id) for row in frame.collect())
+    found = diagnostics.bucket_boundaries(frame, ["f0"])
+    assert found == {"f0": [ordered[(b - 1) * 999 // 4 + 1] for b in (2, 3, 4)]}
+
+
+def test_few_rows_of_a_tied_block_are_sorted(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(ranking, "materialize", lambda df, keep=ranking.materialize: staged.append(keep(df)) or staged[-1])
+    frame = spark.range(50_000).selectExpr("hash(id) * 4294967296 + id as unit_id", "1.0 as f0", "cast(id % 2 as double) as f1")
+    buckets = diagnostics.quantile_buckets(frame, Roles(), features=["f0", "f1"]).groupBy("feature", "bucket").count().collect()
+    assert len(buckets) == 8 and all(abs(row["count"] - 12_500) <= 1 for row in buckets)
+    assert sum(df.count() for df in staged) < 5_000
