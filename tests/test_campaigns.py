@@ -114,3 +114,8 @@ def test_targeting_and_exploration_jobs(spark, small_dir):
     assert queries.explore_experiment(spark, small_dir).where("n_rows > 0").count() == 8
     tests = read_table(spark, small_dir, "tests").count()
     assert queries.test_significance(spark, small_dir).count() == 2 * tests
+
+
+@pytest.mark.parametrize("name, step", [("t_learner", "md5")])
+def test_splits_and_holdout_scores_are_not_computed_again(spark, small_dir, name, step):
+    assert step not in getattr(queries, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
