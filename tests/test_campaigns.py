@@ -116,6 +116,6 @@ def test_targeting_and_exploration_jobs(spark, small_dir):
     assert queries.test_significance(spark, small_dir).count() == 2 * tests
 
 
-@pytest.mark.parametrize("name, step", [("t_learner", "md5")])
+@pytest.mark.parametrize("name, step", [("t_learner", "md5"), ("propensity_overlap", "UDF(")])
 def test_splits_and_holdout_scores_are_not_computed_again(spark, small_dir, name, step):
     assert step not in getattr(queries, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
