@@ -119,3 +119,10 @@ def test_targeting_and_exploration_jobs(spark, small_dir):
 @pytest.mark.parametrize("name, step", [("t_learner", "md5"), ("propensity_overlap", "UDF(")])
 def test_splits_and_holdout_scores_are_not_computed_again(spark, small_dir, name, step):
     assert step not in getattr(queries, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_learned_scores_are_ranked_from_stored_rows(spark, small_dir, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(queries.policy, "compare_strategies", lambda *args, compare=queries.policy.compare_strategies, **kw: ranked.extend(args[:2]) or compare(*args, **kw))
+    assert queries.policy_with_learned_scores(spark, small_dir).count() == 3
+    assert not any("UDF(" in df._jdf.queryExecution().executedPlan().toString() for df in ranked)
