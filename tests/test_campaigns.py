@@ -126,3 +126,16 @@ def test_learned_scores_are_ranked_from_stored_rows(spark, small_dir, monkeypatc
     monkeypatch.setattr(queries.policy, "compare_strategies", lambda *args, compare=queries.policy.compare_strategies, **kw: ranked.extend(args[:2]) or compare(*args, **kw))
     assert queries.policy_with_learned_scores(spark, small_dir).count() == 3
     assert not any("UDF(" in df._jdf.queryExecution().executedPlan().toString() for df in ranked)
+
+
+@pytest.mark.parametrize("name", ["imputed_effects", "response_model", "positivity_check"])
+def test_queries_train_on_vectors_in_few_partitions(spark, small_dir, monkeypatch, name):
+    cached = []
+
+    def frame(df, *args, make=base.training_frame, **kw):
+        cached.append(("f0" in df.columns, kw["layout"](1_250_000) if "layout" in kw else None))
+        return make(df, *args, **kw)
+
+    monkeypatch.setattr(base, "training_frame", frame)
+    getattr(queries, name)(spark, small_dir)
+    assert cached == [(False, 12)]
