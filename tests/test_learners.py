@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from upshot.learners import CausalForest, SLearner, TLearner, XLearner
-from upshot.learners import forest
+from upshot.learners import base, forest
 from upshot.learners.base import forest_partitions, load_model, training_frame, training_partitions
 from upshot.learners.forest import dml_residuals
 
@@ -115,3 +115,17 @@ def test_forests_of_a_large_frame_are_fitted_one_by_one(spark, monkeypatch):
     assert forest.fit_forests(frame, {"a": fit, "b": fit, "c": fit}) == {"a": 1, "b": 2, "c": 3}
     assert max(most) == 1
     assert [forest_partitions(n) for n in (5, 125_000, 1_250_000, 12_500_000, 75_000_000)] == [1, 13, 12, 12, 48]
+
+
+@pytest.mark.parametrize("cls", [SLearner, TLearner, XLearner])
+def test_boosting_caches_only_what_it_reads_on_few_partitions(planted, monkeypatch, cls):
+    cached = []
+
+    def frame(df, *args, make=base.training_frame, **kw):
+        cached.append((set(df.columns), kw["layout"](1_250_000)))
+        return make(df, *args, **kw)
+
+    monkeypatch.setattr(base, "training_frame", frame)
+    cls(features=["f0", "f1"], max_iter=1).fit(planted.withColumn("note", F.lit("not read")))
+    [(columns, partitions)] = cached
+    assert partitions == 12 and not columns & {"f0", "f1", "note"}
