@@ -1,6 +1,7 @@
 """Jobs that retrain, and every query that trains or writes, with few boosting rounds on small tables."""
 
 import math
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from upshot import queries
 from upshot.learners import base, meta
 from upshot.learners.base import load_model
-from upshot.plans import campaigns, prepare
+from upshot.plans import campaigns, explore, prepare
+from upshot.session import path_exists
 from upshot.sources.schemas import Roles
 from upshot.sources.tables import read_table
 
@@ -139,3 +141,15 @@ def test_queries_train_on_vectors_in_few_partitions(spark, small_dir, monkeypatc
     monkeypatch.setattr(base, "training_frame", frame)
     getattr(queries, name)(spark, small_dir)
     assert cached == [(False, 12)]
+
+
+def test_exploration_writes_its_tables_while_the_model_trains(spark, units, scratch):
+    def positivity():
+        until = time.time() + 60
+        while not path_exists(spark, f"{scratch}/class_balance/_SUCCESS"):
+            assert time.time() < until, "no table was written meanwhile"
+            time.sleep(0.1)
+        return spark.range(1), spark.range(2)
+
+    rows = explore.explore_experiment(spark, units.withColumn("test_id", F.lit(1)), scratch, ROLES, positivity).collect()
+    assert len(rows) == 8 and [(row.table_name, row.n_rows) for row in rows[-2:]] == [("positivity_check", 1), ("propensity_overlap", 2)]

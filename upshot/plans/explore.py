@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from upshot.learners.base import parallel
 from upshot.operators import diagnostics
 from upshot.plans.store import mark_done
 from upshot.sources.schemas import Roles
@@ -18,7 +19,11 @@ from upshot.sources.schemas import Roles
 
 def explore_experiment(spark: SparkSession, units: DataFrame, out: str, roles: Roles = Roles(),
                        positivity: Callable[[], tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
-    """Write each diagnostic table of ``units`` under ``out``; one row per table written."""
+    """Write each diagnostic table of ``units`` under ``out``; one row per table written.
+
+    Training the model behind ``positivity`` is many short jobs, which leave cores idle; the
+    other tables are written meanwhile, one after the other.
+    """
     units = units.select(roles.id_col, "test_id", *roles.features, *roles.binary)
     tables: dict[str, Callable[[], DataFrame]] = {
         "class_balance": lambda: diagnostics.class_balance(units, roles),
@@ -28,15 +33,17 @@ def explore_experiment(spark: SparkSession, units: DataFrame, out: str, roles: R
         "feature_correlation": lambda: diagnostics.feature_correlation(units, roles),
         "quartile_uplift": lambda: diagnostics.quartile_uplift(units, roles),
     }
-    if positivity is not None:
-        check, overlap = positivity()
-        tables["positivity_check"] = lambda: check
-        tables["propensity_overlap"] = lambda: overlap
-    rows = []
-    for name, build in tables.items():
+
+    def write(name: str, table: DataFrame) -> tuple[str, int, str]:
         path = f"{out}/{name}"
-        build().write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        table.write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
+    groups = {"units": lambda: [write(name, build()) for name, build in tables.items()]}
+    if positivity is not None:
+        groups["model"] = lambda: [write(*named) for named in zip(("positivity_check", "propensity_overlap"), positivity())]
+    written = parallel(groups)
+    rows = [row for group in groups for row in written[group]]
     mark_done(spark, out)
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, path string")
 
