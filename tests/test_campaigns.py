@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from upshot import queries
 from upshot.learners import base, meta
 from upshot.learners.base import load_model
-from upshot.plans import campaigns, explore, prepare
+from upshot.plans import campaigns, explore, modeling, prepare
 from upshot.session import path_exists
 from upshot.sources.schemas import Roles
 from upshot.sources.tables import read_table
@@ -153,3 +153,12 @@ def test_exploration_writes_its_tables_while_the_model_trains(spark, units, scra
 
     rows = explore.explore_experiment(spark, units.withColumn("test_id", F.lit(1)), scratch, ROLES, positivity).collect()
     assert len(rows) == 8 and [(row.table_name, row.n_rows) for row in rows[-2:]] == [("positivity_check", 1), ("propensity_overlap", 2)]
+
+
+def test_scores_keep_the_columns_to_judge_them_by(units):
+    class Constant:
+        def transform(self, df):
+            return df.withColumn("tau", F.lit(0.5))
+
+    scored = modeling.score_all({"a": Constant(), "b": Constant()}, units, ROLES, keep=["treatment", "visit"])
+    assert scored.columns == ["unit_id", "model", "tau", "treatment", "visit"] and scored.count() == 1200
